@@ -112,3 +112,16 @@ def cosine_to_targets(df: DataFrame, vector_col: str, targets: np.ndarray, out_c
             yield pdf
 
     return df.mapInPandas(run, schema)
+
+
+def materialize(df: DataFrame, small: bool = False) -> DataFrame:
+    """Compute a frame that several later steps reuse, once.
+
+    Small tables are checkpointed into the session's checkpoint folder, which also
+    cuts their lineage; large ones are persisted (memory, then disk) and recomputed
+    from lineage if an executor holding them is lost.
+    """
+    if small:
+        return df.checkpoint(eager=True)
+    from pyspark import StorageLevel
+    return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentlens.operators.dedupe import latest_copies
+from talentlens.operators.vectors import materialize
 from talentlens.sources import tables as io
 from talentlens.session import output_path
 
@@ -35,7 +36,7 @@ class Tables:
     @cached_property
     def latest(self) -> DataFrame:
         """Latest copy of every profile, with the number of fetches in `copies`."""
-        return latest_copies(self.profiles, "id", "fetched_at", "copies")
+        return materialize(latest_copies(self.profiles, "id", "fetched_at", "copies"))
 
     @cached_property
     def submissions(self) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from talentlens.functions import profile as P
 from talentlens.operators.ranking import global_rank
-from talentlens.operators.vectors import broadcast_if_small
+from talentlens.operators.vectors import broadcast_if_small, materialize
 from talentlens.plans.common import Tables
 from talentlens.plans.demand import state_category_demand_of
 from talentlens.plans.titles import classify_titles_of
@@ -53,15 +53,21 @@ class Scoring:
 
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.t = Tables(spark, tables_dir)
-        self.title_map = classify_titles_of(self.t.latest, self.t.categories, self.t.term_vectors)
-        self.demand = state_category_demand_of(dsrc.combine_results(self.t.demand_counts))
+        self.title_map = materialize(
+            classify_titles_of(self.t.latest, self.t.categories, self.t.term_vectors), small=True)
+        self.demand = materialize(
+            state_category_demand_of(dsrc.combine_results(self.t.demand_counts)), small=True)
+        self._scored = None
 
     def score(self, profiles: DataFrame, keep_unlocated: bool = False) -> DataFrame:
         return score_frame(profiles, self.title_map, self.demand, keep_unlocated)
 
     @property
     def scored(self) -> DataFrame:
-        return self.score(self.t.latest)
+        """Scored latest copies, computed once per Scoring and reused by later steps."""
+        if self._scored is None:
+            self._scored = materialize(self.score(self.t.latest))
+        return self._scored
 
 
 def scored_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
