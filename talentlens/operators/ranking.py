@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from talentlens.session import ensure_checkpoint_dir
+
 _LOW_BITS = 33
 
 
@@ -22,6 +24,7 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank",
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     numbered = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
                 .withColumn("__mid", F.monotonically_increasing_id()))
+    ensure_checkpoint_dir(spark)
     numbered = numbered.checkpoint(eager=True)
     part = F.shiftright(F.col("__mid"), _LOW_BITS)
     offsets = (numbered.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__n"))

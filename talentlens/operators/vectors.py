@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from talentlens.functions.profile import title_tokens
+from talentlens.session import ensure_checkpoint_dir
 
 BROADCAST_ROWS = 200_000
 
@@ -122,6 +123,7 @@ def materialize(df: DataFrame, small: bool = False) -> DataFrame:
     from lineage if an executor holding them is lost.
     """
     if small:
+        ensure_checkpoint_dir(df.sparkSession)
         return df.checkpoint(eager=True)
     from pyspark import StorageLevel
     return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,15 +33,30 @@ def build_session(app_name: str = "talentlens", master: str | None = None, parti
     return b.getOrCreate()
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder.
+
+    On a cluster it must be set (spark.checkpoint.dir names a shared folder). A local
+    session without one gets a fresh folder under the system temporary directory, since
+    there the driver's disk is the only disk.
+    """
+    sc = spark.sparkContext
+    cur = sc.getCheckpointDir()
+    if cur:
+        return cur
+    conf = sc.getConf().get("spark.checkpoint.dir", None)
+    if conf:
+        sc.setCheckpointDir(conf)
+    elif sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="talentlens-"))
+    else:
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    return sc.getCheckpointDir()
+
+
 def workspace(spark: SparkSession) -> str:
     """Root folder for job outputs: the workspace setting, else the checkpoint folder."""
-    base = spark.conf.get(WORKSPACE_CONF, None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError(
-            f"no shared folder: set {WORKSPACE_CONF} or spark.checkpoint.dir on the session"
-        )
+    base = spark.conf.get(WORKSPACE_CONF, None) or ensure_checkpoint_dir(spark)
     return base.rstrip("/")
 
 
