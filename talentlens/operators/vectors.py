@@ -1,16 +1,14 @@
 """Dense-vector operators: size-checked broadcast, text embedding by term vectors, cosine.
 
-Vectors travel as `array<double>`. Mean token vectors are computed with a shuffle
-join of tokens to the term table and a partial-aggregating vector sum, so neither the
-vocabulary nor the texts have to fit on one machine.
+Vectors travel as `array<double>`. Mean token vectors are computed with a join of
+tokens to the term table (broadcast only below a checked size) and a vector sum per
+distinct text, so neither the vocabulary nor the texts have to fit on one machine.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,6 +61,8 @@ def embed_texts(texts: DataFrame, text_col: str, terms: DataFrame, dim: int,
                 lowercase: bool = False) -> DataFrame:
     """Mean term vector of each distinct text.
 
+    Tokens are joined to the vocabulary and summed per text; a group holds the known
+    tokens of one distinct text, so its size is bounded by that text's length.
     Returns (text_col, tokens, known_tokens, vector). Tokens split on each white-space
     character; a token with no vector adds zero but counts in the divisor, and a text
     with no known token gets a zero vector.
@@ -71,17 +71,18 @@ def embed_texts(texts: DataFrame, text_col: str, terms: DataFrame, dim: int,
     src = F.lower(F.col(text_col)) if lowercase else F.col(text_col)
     base = base.withColumn("__tokens", title_tokens(src))
     tok = base.select(text_col, F.explode("__tokens").alias("term"))
+    vec_sum = F.aggregate(F.collect_list("vector"), zeros(dim),
+                          lambda acc, v: F.zip_with(acc, v, lambda x, y: x + y))
     known = (tok.join(broadcast_if_small(terms), "term")
              .groupBy(text_col)
-             .agg(Summarizer.sum(array_to_vector("vector")).alias("__sum"),
-                  F.count(F.lit(1)).alias("known_tokens")))
+             .agg(vec_sum.alias("__sum"), F.count(F.lit(1)).alias("known_tokens")))
     n = F.array_size("__tokens")
     out = base.join(known, text_col, "left").select(
         F.col(text_col),
         n.cast("int").alias("tokens"),
         F.coalesce(F.col("known_tokens"), F.lit(0)).cast("int").alias("known_tokens"),
         F.when(F.col("__sum").isNull() | (n == 0), zeros(dim))
-        .otherwise(F.transform(vector_to_array("__sum"), lambda x: x / n)).alias("vector"),
+        .otherwise(F.transform("__sum", lambda x: x / n)).alias("vector"),
     )
     return out
 

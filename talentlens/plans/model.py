@@ -169,6 +169,16 @@ def metrics_of(preds: DataFrame, label: str = "label", prediction: str = "predic
                  (F.sum(F.col("f1") * F.col("support")) / F.sum("support")).alias("weighted_f1"))
 
 
+ROWS_PER_TRAINING_PARTITION = 200_000
+
+
+def training_partitions(spark: SparkSession, rows: DataFrame) -> int:
+    """Partitions for the training rows: each optimizer iteration is one job over them, so
+    small inputs use few partitions and large ones up to the cluster's parallelism."""
+    n = rows.count()
+    return max(1, min(spark.sparkContext.defaultParallelism, -(-n // ROWS_PER_TRAINING_PARTITION)))
+
+
 def model_path(t: Tables) -> str:
     return t.out("tier_model")
 
@@ -179,7 +189,8 @@ def train_model(spark: SparkSession, tables_dir: str):
     Returns (reloaded model, training frame, metrics frame).
     """
     s = Scoring(spark, tables_dir)
-    rows = training_rows(s).persist()
+    rows = training_rows(s)
+    rows = rows.repartition(training_partitions(spark, rows)).persist()
     train = rows.where(F.col("part") == "train")
     test = rows.where(F.col("part") == "test")
     model = tier_pipeline().fit(train)

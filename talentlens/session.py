@@ -26,6 +26,10 @@ def build_session(app_name: str = "talentlens", master: str | None = None, parti
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # one BLAS thread per Python worker: Spark already runs one worker per core
+        "spark.executorEnv.OPENBLAS_NUM_THREADS": "1",
+        "spark.executorEnv.OMP_NUM_THREADS": "1",
+        "spark.executorEnv.MKL_NUM_THREADS": "1",
     }
     conf.update(extra or {})
     for k, v in conf.items():
