@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from talentlens.functions.profile import normalized_title
 from talentlens.operators.dedupe import latest_copies
 from talentlens.operators.vectors import materialize
 from talentlens.sources import tables as io
@@ -38,6 +39,16 @@ class Tables:
         """Latest copy of every profile, with the number of fetches in `copies`."""
         return materialize(latest_copies(self.profiles, "id", "fetched_at", "copies"))
 
+    @cached_property
+    def titles(self) -> DataFrame:
+        """(id, title) of the latest copy of every profile, reading only the two source
+        fields of the title (nested pruning keeps bios and descriptions out of the scan).
+
+        Copies of one id never share the greatest fetched_at (a promise of the table), so
+        the latest title is that of the latest full copy."""
+        narrow = self.profiles.select("id", "fetched_at", normalized_title().alias("title"))
+        return materialize(latest_copies(narrow, "id", "fetched_at", None).select("id", "title"))
+
     @cached_property
     def submissions(self) -> DataFrame:
         return io.read_submissions(self.spark, self.path("submissions"))

@@ -265,16 +265,15 @@ def fit_word_vectors(df: DataFrame, tokens_col: str, dim: int = VECTOR_DIM, min_
     return model.getVectors().select("word", vector_to_array("vector").alias("vector"))
 
 
-def title_token_rows(latest: DataFrame) -> DataFrame:
-    return latest.select(P.normalized_title().alias("t")).where(F.col("t").isNotNull()).select(
-        P.title_tokens("t").alias("tokens"))
+def title_token_rows(titles: DataFrame) -> DataFrame:
+    return titles.where(F.col("title").isNotNull()).select(P.title_tokens("title").alias("tokens"))
 
 
 def fit_title_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word vectors learned from every normalized title, saved as a table."""
     t = Tables(spark, tables_dir)
     path = t.out("title_word_vectors")
-    io.write_table(fit_word_vectors(title_token_rows(t.latest), "tokens"), path)
+    io.write_table(fit_word_vectors(title_token_rows(t.titles), "tokens"), path)
     return spark.read.parquet(path)
 
 
@@ -290,5 +289,5 @@ def classify_job_titles_trained(spark: SparkSession, tables_dir: str) -> DataFra
     t = Tables(spark, tables_dir)
     vectors = fit_title_vectors(spark, tables_dir).select(F.col("word").alias("term"), "vector")
     path = t.out("title_map_trained")
-    io.write_table(classify_titles_of(t.latest, t.categories, t.term_vectors, vectors=vectors), path)
+    io.write_table(classify_titles_of(t.titles, t.categories, t.term_vectors, vectors=vectors), path)
     return spark.read.parquet(path)

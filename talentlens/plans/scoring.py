@@ -54,7 +54,7 @@ class Scoring:
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.t = Tables(spark, tables_dir)
         self.title_map = materialize(
-            classify_titles_of(self.t.latest, self.t.categories, self.t.term_vectors), small=True)
+            classify_titles_of(self.t.titles, self.t.categories, self.t.term_vectors), small=True)
         self.demand = materialize(
             state_category_demand_of(dsrc.combine_results(self.t.demand_counts)), small=True)
         self._scored = None

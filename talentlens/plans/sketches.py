@@ -38,7 +38,6 @@ def approx_score_quantiles(spark: SparkSession, tables_dir: str, accuracy: int =
 
 def approx_top_titles(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     """The k most frequent normalized titles with their counts, most frequent first."""
-    df = Tables(spark, tables_dir).latest.select(P.normalized_title().alias("title")).where(
-        F.col("title").isNotNull())
+    df = Tables(spark, tables_dir).titles.where(F.col("title").isNotNull())
     counts = df.groupBy("title").agg(F.count(F.lit(1)).alias("est_count"))
     return counts.orderBy(F.col("est_count").desc(), F.col("title")).limit(k)

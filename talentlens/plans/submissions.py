@@ -9,7 +9,7 @@ from talentlens.functions import profile as P
 from talentlens.plans.common import Tables
 from talentlens.plans.demand import state_category_demand_of
 from talentlens.plans.scoring import score_frame, tiers_of
-from talentlens.plans.titles import classify_titles_of
+from talentlens.plans.titles import classify_titles_of, titles_of
 from talentlens.schema import PROFILE_FIELD_NAMES
 from talentlens.sources import demand as dsrc
 from talentlens.sources import submissions as ssrc
@@ -61,7 +61,7 @@ def submission_advice_of(conformed: DataFrame, categories: DataFrame, term_vecto
     """Score, tier and advise each conformed submission as a profile whose id is its
     submission_id; submissions with no state are dropped."""
     as_profiles = conformed.withColumn("id", F.col("submission_id"))
-    title_map = classify_titles_of(as_profiles, categories, term_vectors)
+    title_map = classify_titles_of(titles_of(as_profiles), categories, term_vectors)
     scored = tiers_of(score_frame(as_profiles, title_map, demand)).withColumn(
         "suggestions", P.suggestions())
     return scored.select(

@@ -23,14 +23,18 @@ from talentlens.sources import tables as io
 MAX_CATEGORIES = 10_000
 
 
-def title_counts(latest: DataFrame) -> DataFrame:
-    """(title, profiles) over the latest copies, NULL title included as one group."""
-    return latest.select(P.normalized_title().alias("title")).groupBy("title").agg(
-        F.count(F.lit(1)).alias("profiles"))
+def title_counts(titles: DataFrame) -> DataFrame:
+    """(title, profiles) from (id, title) rows, NULL title included as one group."""
+    return titles.groupBy("title").agg(F.count(F.lit(1)).alias("profiles"))
 
 
-def title_vocabulary_of(latest: DataFrame, term_vectors: DataFrame) -> DataFrame:
-    counts = title_counts(latest).where(F.col("title").isNotNull())
+def titles_of(profiles: DataFrame) -> DataFrame:
+    """(id, title) of profile rows."""
+    return profiles.select("id", P.normalized_title().alias("title"))
+
+
+def title_vocabulary_of(titles: DataFrame, term_vectors: DataFrame) -> DataFrame:
+    counts = title_counts(titles).where(F.col("title").isNotNull())
     tok = counts.select("profiles", F.explode(P.title_tokens("title")).alias("token"), "title")
     per_title = tok.groupBy("title", "token").agg(F.count(F.lit(1)).alias("n"),
                                                   F.first("profiles").alias("profiles"))
@@ -46,19 +50,19 @@ def title_vocabulary_of(latest: DataFrame, term_vectors: DataFrame) -> DataFrame
 def title_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of normalized titles: profiles holding each, total occurrences, vector known."""
     t = Tables(spark, tables_dir)
-    return title_vocabulary_of(t.latest, t.term_vectors)
+    return title_vocabulary_of(t.titles, t.term_vectors)
 
 
-def embed_titles_of(latest: DataFrame, term_vectors: DataFrame, dim: int = VECTOR_DIM) -> DataFrame:
-    titles = title_counts(latest).where(F.col("title").isNotNull()).select("title")
-    return embed_texts(titles, "title", term_table(term_vectors, "title"), dim).select(
+def embed_titles_of(titles: DataFrame, term_vectors: DataFrame, dim: int = VECTOR_DIM) -> DataFrame:
+    distinct = title_counts(titles).where(F.col("title").isNotNull()).select("title")
+    return embed_texts(distinct, "title", term_table(term_vectors, "title"), dim).select(
         "title", "tokens", "known_tokens", "vector")
 
 
 def embed_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean 'title' term vector of each distinct normalized title."""
     t = Tables(spark, tables_dir)
-    return embed_titles_of(t.latest, t.term_vectors)
+    return embed_titles_of(t.titles, t.term_vectors)
 
 
 def category_vectors(categories: DataFrame, vectors: DataFrame, dim: int = VECTOR_DIM,
@@ -80,13 +84,13 @@ def category_vectors(categories: DataFrame, vectors: DataFrame, dim: int = VECTO
     return names, mat
 
 
-def title_similarity_arrays(latest: DataFrame, categories: DataFrame, term_vectors: DataFrame,
+def title_similarity_arrays(titles: DataFrame, categories: DataFrame, term_vectors: DataFrame,
                             dim: int = VECTOR_DIM, vectors: DataFrame | None = None):
     """(names, frame of title, known_tokens, sims array aligned with names)."""
     terms = vectors if vectors is not None else term_table(term_vectors, "title")
     names, mat = category_vectors(categories, terms, dim)
-    titles = title_counts(latest).where(F.col("title").isNotNull()).select("title")
-    emb = embed_texts(titles, "title", terms, dim).select("title", "known_tokens", "vector")
+    distinct = title_counts(titles).where(F.col("title").isNotNull()).select("title")
+    emb = embed_texts(distinct, "title", terms, dim).select("title", "known_tokens", "vector")
     sims = cosine_to_targets(emb, "vector", mat, "sims").drop("vector")
     return names, sims
 
@@ -100,7 +104,7 @@ def _pairs(names: list[str], sims: DataFrame) -> DataFrame:
 def title_category_similarities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cosine similarity of every distinct title to every job category."""
     t = Tables(spark, tables_dir)
-    names, sims = title_similarity_arrays(t.latest, t.categories, t.term_vectors)
+    names, sims = title_similarity_arrays(t.titles, t.categories, t.term_vectors)
     return _pairs(names, sims)
 
 
@@ -117,9 +121,10 @@ def best_category(names: list[str], sims_col: str = "sims"):
     return F.array_min(keyed)
 
 
-def classify_titles_of(latest: DataFrame, categories: DataFrame, term_vectors: DataFrame,
+def classify_titles_of(titles: DataFrame, categories: DataFrame, term_vectors: DataFrame,
                        vectors: DataFrame | None = None) -> DataFrame:
-    names, sims = title_similarity_arrays(latest, categories, term_vectors, vectors=vectors)
+    """Title map (title, category, similarity) of the distinct titles in (id, title) rows."""
+    names, sims = title_similarity_arrays(titles, categories, term_vectors, vectors=vectors)
     b = best_category(names)
     return sims.select("title", b.getField("category").alias("category"),
                        b.getField("similarity").alias("similarity"))
@@ -130,14 +135,14 @@ def classify_job_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     to the shared folder for the scoring job."""
     t = Tables(spark, tables_dir)
     path = t.out("title_map")
-    io.write_table(classify_titles_of(t.latest, t.categories, t.term_vectors), path)
+    io.write_table(classify_titles_of(t.titles, t.categories, t.term_vectors), path)
     return spark.read.parquet(path)
 
 
 def low_confidence_titles(spark: SparkSession, tables_dir: str, gap_max: float = 0.05) -> DataFrame:
     """Titles whose best two categories are within `gap_max` of each other."""
     t = Tables(spark, tables_dir)
-    names, sims = title_similarity_arrays(t.latest, t.categories, t.term_vectors)
+    names, sims = title_similarity_arrays(t.titles, t.categories, t.term_vectors)
     ranked = F.array_sort(F.filter(
         F.transform(F.arrays_zip(F.array(*[F.lit(n) for n in names]).alias("c"), F.col("sims").alias("s")),
                     lambda x: F.struct((-x["s"]).alias("k"), x["c"].alias("c"), x["s"].alias("s"))),
@@ -146,7 +151,7 @@ def low_confidence_titles(spark: SparkSession, tables_dir: str, gap_max: float =
         "title", F.col("r")[0]["c"].alias("best_category"), F.col("r")[1]["c"].alias("second_category"),
         (F.col("r")[0]["s"] - F.col("r")[1]["s"]).alias("gap"))
     df = df.where(F.col("gap") <= gap_max)
-    counts = title_counts(t.latest).where(F.col("title").isNotNull())
+    counts = title_counts(t.titles).where(F.col("title").isNotNull())
     return df.join(counts, "title").select("title", "best_category", "second_category", "gap",
                                            F.col("profiles").cast("bigint").alias("profiles"))
 
@@ -154,8 +159,8 @@ def low_confidence_titles(spark: SparkSession, tables_dir: str, gap_max: float =
 def unclassified_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw titles that carry no category signal: the NULL title and titles with no known token."""
     t = Tables(spark, tables_dir)
-    counts = title_counts(t.latest)
-    emb = embed_titles_of(t.latest, t.term_vectors).select("title", "known_tokens")
+    counts = title_counts(t.titles)
+    emb = embed_titles_of(t.titles, t.term_vectors).select("title", "known_tokens")
     no_known = counts.join(emb.where(F.col("known_tokens") == 0), "title").select(
         "title", F.lit("no_known_token").alias("reason"), "profiles")
     no_title = counts.where(F.col("title").isNull()).select(
