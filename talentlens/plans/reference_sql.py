@@ -260,6 +260,168 @@ SELECT token, count(DISTINCT id) AS profiles, count(*) AS occurrences,
        token IN (SELECT term FROM tv) AS has_vector
 FROM occ GROUP BY token"""
 
+PAGES = r"""
+pages AS (
+  SELECT * FROM result_pages QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY fetched_at) = 1
+),
+tagged AS (
+  SELECT *, regexp_extract(html, '<(?i:div)\b[^>]*?\s(?i:class)\s*=\s*(?:"(?:[^"]*\s)?results-count-pane(?:\s[^"]*)?"'
+                                 || '|''(?:[^'']*\s)?results-count-pane(?:\s[^'']*)?'')[^>]*>', 0) AS tag
+  FROM pages
+),
+inner_div AS (
+  SELECT *, CASE WHEN html IS NOT NULL AND tag <> ''
+                 THEN split_part(substr(html, instr(html, tag) + length(tag)), '</div', 1) END AS content
+  FROM tagged
+),
+counted AS (
+  SELECT *, CASE WHEN regexp_matches(content, '<(?i:span)\b[^>]*>')
+                 THEN regexp_replace(split_part(regexp_extract(content, '<(?i:span)\b[^>]*>([^<]*)', 1), ' ', 1),
+                                     '\+$', '') END AS count_text
+  FROM inner_div
+),
+parsed AS (
+  SELECT page_id, state, category, url, http_status, fetched_at, html, count_text,
+         CASE WHEN regexp_full_match(replace(count_text, ',', ''), '[0-9]+')
+              THEN TRY_CAST(replace(count_text, ',', '') AS BIGINT) END AS job_count,
+         (html IS NULL OR http_status <> 200 OR contains(lower(html), 'captcha')) AS blocked
+  FROM counted
+),
+usable AS (SELECT *, CASE WHEN NOT blocked THEN job_count END AS usable_count FROM parsed)"""
+
+GRID = """
+grid AS (SELECT r.state, c.category FROM (SELECT DISTINCT state FROM regions) r CROSS JOIN job_categories c)"""
+
+BACKFILL = "WITH" + STORED + "," + PAGES + "," + GRID + """,
+kept AS (SELECT state, category, max(job_count) AS stored_count FROM stored WHERE job_count IS NOT NULL
+         GROUP BY state, category),
+fresh AS (
+  SELECT state, category, usable_count AS fresh_count FROM usable WHERE usable_count IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY state, category ORDER BY fetched_at DESC, page_id DESC) = 1
+),
+backfill AS (
+  SELECT g.state, g.category, k.stored_count, coalesce(k.stored_count, f.fresh_count) AS job_count,
+         CASE WHEN k.stored_count IS NOT NULL THEN 'stored' WHEN f.fresh_count IS NOT NULL THEN 'fresh' END AS source
+  FROM grid g LEFT JOIN kept k ON k.state = g.state AND k.category = g.category
+  LEFT JOIN fresh f ON f.state = g.state AND f.category = g.category
+)"""
+
+EXTRACT_RESULT_COUNTS = "WITH" + PAGES + """
+SELECT page_id, state, category, fetched_at, count_text, job_count FROM parsed"""
+
+FLAG_BLOCKED_PAGES = "WITH" + PAGES + """
+SELECT page_id, state, category, blocked, usable_count AS job_count FROM usable"""
+
+PAGE_FETCH_HEALTH = "WITH" + PAGES + """,
+o AS (
+  SELECT CAST(fetched_at AS DATE) AS day, (http_status <> 200 OR html IS NULL) AS failed,
+         (NOT (http_status <> 200 OR html IS NULL) AND contains(lower(html), 'captcha')) AS blk, job_count
+  FROM parsed
+)
+SELECT day, count(*) AS pages, sum(failed::INT)::BIGINT AS failed, sum(blk::INT)::BIGINT AS blocked,
+       sum((NOT failed AND NOT blk AND job_count IS NOT NULL)::INT)::BIGINT AS parsed,
+       (count(*) - sum(failed::INT) - sum(blk::INT)
+        - sum((NOT failed AND NOT blk AND job_count IS NOT NULL)::INT))::BIGINT AS no_count
+FROM o GROUP BY day"""
+
+BACKFILL_DEMAND_COUNTS = BACKFILL + """
+SELECT state, category, stored_count, job_count, source FROM backfill"""
+
+BUILD_DEMAND_TABLE = BACKFILL + """
+SELECT state, category, job_count FROM backfill"""
+
+WRITE_DEMAND_BY_STATE = BUILD_DEMAND_TABLE
+
+DEMAND_COVERAGE_REPORT = BACKFILL + """,
+cov AS (SELECT state, count(*) AS cells, sum((source = 'stored')::INT) AS stored,
+               sum((source = 'fresh')::INT) AS fresh, sum((job_count IS NULL)::INT) AS missing
+        FROM backfill GROUP BY state),
+pg AS (SELECT state, count(*) AS pages, sum(blocked::INT) AS blocked_pages FROM parsed GROUP BY state)
+SELECT r.state, coalesce(cells, 0)::BIGINT AS cells, coalesce(stored, 0)::BIGINT AS stored,
+       coalesce(fresh, 0)::BIGINT AS fresh, coalesce(missing, 0)::BIGINT AS missing,
+       coalesce(pages, 0)::BIGINT AS pages, coalesce(blocked_pages, 0)::BIGINT AS blocked_pages
+FROM (SELECT DISTINCT state FROM regions) r LEFT JOIN cov ON cov.state = r.state LEFT JOIN pg ON pg.state = r.state"""
+
+DEMAND_BY_CATEGORY = BACKFILL + """,
+top AS (SELECT category, state AS top_state FROM backfill WHERE job_count IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY category ORDER BY job_count DESC, state) = 1)
+SELECT b.category, count(job_count) AS states_with_count, sum(job_count)::BIGINT AS total_jobs,
+       avg(log2(coalesce(job_count, 0) + 1) + 1) AS mean_log_demand, any_value(t.top_state) AS top_state
+FROM backfill b LEFT JOIN top t ON t.category = b.category GROUP BY b.category"""
+
+DEMAND_BACKFILL_ROUNDS = BACKFILL + """,
+first_day AS (
+  SELECT state, category, CAST(fetched_at AS DATE) AS day, usable_count FROM usable
+  WHERE usable_count IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY state, category
+                             ORDER BY CAST(fetched_at AS DATE), fetched_at DESC, page_id DESC) = 1
+)
+SELECT b.state, b.category, coalesce(b.stored_count, d.usable_count) AS job_count,
+       CASE WHEN b.stored_count IS NULL THEN d.day END AS filled_day
+FROM backfill b LEFT JOIN first_day d ON d.state = b.state AND d.category = b.category"""
+
+INGEST_PROFILES = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) AS rn,
+         count(*) OVER (PARTITION BY id) AS copies
+  FROM profiles) WHERE rn = 1"""
+
+PROFILE_DUPLICATES_REPORT = """
+WITH d AS (SELECT id, count(*) AS distinct_copies FROM (SELECT DISTINCT * FROM profiles) GROUP BY id)
+SELECT p.id, count(*) AS copies, any_value(d.distinct_copies) AS distinct_copies,
+       min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at,
+       (count(DISTINCT followers) + max((followers IS NULL)::INT)) > 1 AS changed_followers
+FROM profiles p JOIN d ON d.id = p.id GROUP BY p.id HAVING count(*) > 1"""
+
+
+def _quality(col: str, kind: str) -> str:
+    if kind == "string":
+        empty = f"sum(({col} IS NOT NULL AND length(regexp_replace({col}, '^\\s+|\\s+$', '', 'g')) = 0)::INT)"
+    elif kind == "array":
+        empty = f"sum(({col} IS NOT NULL AND len({col}) = 0)::INT)"
+    else:
+        empty = "0"
+    return (f"SELECT '{col}' AS column_name, count(*) AS rows, sum(({col} IS NULL)::INT)::BIGINT AS nulls, "
+            f"({empty})::BIGINT AS empties FROM latest")
+
+
+_QUALITY_COLUMNS = [("name", "string"), ("url", "string"), ("city", "string"), ("country_code", "string"),
+                    ("about", "string"), ("position", "string"), ("current_company", "struct"),
+                    ("experience", "array"), ("education", "array"), ("languages", "array"), ("posts", "array"),
+                    ("followers", "number"), ("recommendations_count", "number")]
+
+PROFILE_DATA_QUALITY = "WITH" + LATEST + ",\nq AS (\n" + "\nUNION ALL ".join(
+    _quality(c, k) for c, k in _QUALITY_COLUMNS) + """
+)
+SELECT column_name, rows, nulls, empties, (rows - nulls - empties) / rows AS filled_share FROM q"""
+
+EMBED_TITLES = "WITH" + TITLE_MAP + """,
+kn AS (SELECT title, count(*) AS known_tokens FROM known GROUP BY title)
+SELECT t.title, len(t.tokens)::INT AS tokens, coalesce(kn.known_tokens, 0)::INT AS known_tokens,
+       coalesce(v.vec, list_transform(range(200), lambda x: 0.0)) AS vector
+FROM tok t LEFT JOIN title_vec v ON v.title = t.title LEFT JOIN kn ON kn.title = t.title"""
+
+LOW_CONFIDENCE_TITLES = "WITH" + TITLE_MAP + f""",
+ranked AS (
+  SELECT title, category, similarity,
+         row_number() OVER (PARTITION BY title ORDER BY similarity DESC, category) AS r
+  FROM sims WHERE similarity IS NOT NULL
+),
+pairs AS (
+  SELECT a.title, a.category AS best_category, b.category AS second_category, a.similarity - b.similarity AS gap
+  FROM ranked a JOIN ranked b ON a.title = b.title AND a.r = 1 AND b.r = 2
+),
+counts AS (SELECT {TITLE} AS title, count(*) AS profiles FROM latest GROUP BY 1)
+SELECT p.title, best_category, second_category, gap, profiles
+FROM pairs p JOIN counts c ON c.title = p.title WHERE gap <= 0.05"""
+
+UNCLASSIFIED_TITLES = "WITH" + TITLE_MAP + f""",
+counts AS (SELECT {TITLE} AS title, count(*) AS profiles FROM latest GROUP BY 1)
+SELECT c.title, 'no_known_token' AS reason, c.profiles FROM counts c
+WHERE c.title IS NOT NULL AND c.title NOT IN (SELECT title FROM known)
+UNION ALL
+SELECT NULL AS title, 'no_title' AS reason, profiles FROM counts WHERE title IS NULL"""
+
 REFERENCE_SQL = {
     "current_jobs": CURRENT_JOBS,
     "normalize_titles": NORMALIZE_TITLES,
@@ -288,6 +450,21 @@ REFERENCE_SQL = {
     "company_strength": COMPANY_STRENGTH,
     "advise_by_score_tier": ADVISE_BY_SCORE_TIER,
     "suggestion_frequency_by_tier": SUGGESTION_FREQUENCY_BY_TIER,
+    "extract_result_counts": EXTRACT_RESULT_COUNTS,
+    "flag_blocked_pages": FLAG_BLOCKED_PAGES,
+    "page_fetch_health": PAGE_FETCH_HEALTH,
+    "backfill_demand_counts": BACKFILL_DEMAND_COUNTS,
+    "build_demand_table": BUILD_DEMAND_TABLE,
+    "write_demand_by_state": WRITE_DEMAND_BY_STATE,
+    "demand_coverage_report": DEMAND_COVERAGE_REPORT,
+    "demand_by_category": DEMAND_BY_CATEGORY,
+    "demand_backfill_rounds": DEMAND_BACKFILL_ROUNDS,
+    "ingest_profiles": INGEST_PROFILES,
+    "profile_duplicates_report": PROFILE_DUPLICATES_REPORT,
+    "profile_data_quality": PROFILE_DATA_QUALITY,
+    "embed_titles": EMBED_TITLES,
+    "low_confidence_titles": LOW_CONFIDENCE_TITLES,
+    "unclassified_titles": UNCLASSIFIED_TITLES,
 }
 
 

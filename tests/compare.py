@@ -33,12 +33,12 @@ def _norm(v):
         return _norm(float(v))
     if isinstance(v, (np.integer,)):
         return int(v)
-    if isinstance(v, (list, tuple, np.ndarray)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple((k, _norm(x)) for k, x in v.items())
     if hasattr(v, "asDict"):
         return _norm(v.asDict())
+    if isinstance(v, dict):
+        return tuple((k, _norm(x)) for k, x in v.items())
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(_norm(x) for x in v)
     if hasattr(v, "tzinfo") and v.tzinfo is not None:
         return v.replace(tzinfo=None)
     if hasattr(v, "item"):
@@ -60,3 +60,31 @@ def diff(a, b, limit=5):
     sa, sb = set(a), set(b)
     return {"only_spark": sorted(sa - sb, key=repr)[:limit], "only_reference": sorted(sb - sa, key=repr)[:limit],
             "spark_rows": len(a), "reference_rows": len(b)}
+
+
+def _coarse(v):
+    if isinstance(v, float):
+        return round(v, 3)
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return v
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=2e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def same_rows(a, b) -> bool:
+    """Equal row sets, floats compared with a small tolerance (values rounded to 6
+    decimals can land on both sides of a half-way point)."""
+    if a == b:
+        return True
+    if len(a) != len(b):
+        return False
+    ka = sorted(a, key=lambda r: repr(_coarse(r)))
+    kb = sorted(b, key=lambda r: repr(_coarse(r)))
+    return all(_close(x, y) for x, y in zip(ka, kb))
