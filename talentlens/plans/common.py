@@ -39,6 +39,17 @@ class Tables:
         """Latest copy of every profile, with the number of fetches in `copies`."""
         return materialize(latest_copies(self.profiles, "id", "fetched_at", "copies"))
 
+    def latest_of(self, *cols) -> DataFrame:
+        """(id, cols...) of the latest copy of every profile, computing only the given
+        columns or expressions before the latest-copy aggregate, so the scan reads just
+        the fields they use (nested fields included).
+
+        Copies of one id never share the greatest fetched_at (a promise of the table), so
+        these are the values of the latest full copy."""
+        exprs = [F.col(c) if isinstance(c, str) else c for c in cols]
+        narrow = self.profiles.select("id", "fetched_at", *exprs)
+        return latest_copies(narrow, "id", "fetched_at", None).drop("fetched_at")
+
     @cached_property
     def titles(self) -> DataFrame:
         """(id, title) of the latest copy of every profile, reading only the two source
@@ -46,8 +57,7 @@ class Tables:
 
         Copies of one id never share the greatest fetched_at (a promise of the table), so
         the latest title is that of the latest full copy."""
-        narrow = self.profiles.select("id", "fetched_at", normalized_title().alias("title"))
-        return materialize(latest_copies(narrow, "id", "fetched_at", None).select("id", "title"))
+        return materialize(self.latest_of(normalized_title().alias("title")))
 
     @cached_property
     def submissions(self) -> DataFrame:

@@ -36,7 +36,8 @@ def current_jobs_of(latest: DataFrame) -> DataFrame:
 
 def current_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Company name and first job title beside each profile's identity columns."""
-    return current_jobs_of(Tables(spark, tables_dir).latest)
+    return Tables(spark, tables_dir).latest_of(
+        "name", "city", "position", P.company_name().alias("company"), P.first_job_title().alias("job_title"))
 
 
 def normalized_titles_of(latest: DataFrame) -> DataFrame:
@@ -46,14 +47,14 @@ def normalized_titles_of(latest: DataFrame) -> DataFrame:
 
 def normalize_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One lower-cased job title per profile: first experience title, else position."""
-    return normalized_titles_of(Tables(spark, tables_dir).latest)
+    return Tables(spark, tables_dir).titles.withColumn("title_for_matching", P.title_for_matching("title"))
 
 
 def profile_states(spark: SparkSession, tables_dir: str) -> DataFrame:
     """State parsed from the city text, and whether it is one of the known regions."""
     t = Tables(spark, tables_dir)
     states = broadcast_if_small(t.regions.select("state").distinct().withColumn("__known", F.lit(True)))
-    df = t.latest.select("id", "city", P.state_of().alias("state"))
+    df = t.latest_of("city").withColumn("state", P.state_of())
     return (df.join(states, "state", "left")
             .select("id", "city", "state", F.coalesce("__known", F.lit(False)).alias("known_state")))
 
@@ -64,12 +65,12 @@ def profile_text_of(latest: DataFrame) -> DataFrame:
 
 def profile_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text that describes a profile for embedding: bio and position joined."""
-    return profile_text_of(Tables(spark, tables_dir).latest)
+    return Tables(spark, tables_dir).latest_of(P.profile_text().alias("text"))
 
 
 def education_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First education entry as one line: degree in field from school."""
-    return Tables(spark, tables_dir).latest.select("id", P.education_text().alias("education_text"))
+    return Tables(spark, tables_dir).latest_of(P.education_text().alias("education_text"))
 
 
 def count_features_of(latest: DataFrame) -> DataFrame:
@@ -78,13 +79,13 @@ def count_features_of(latest: DataFrame) -> DataFrame:
 
 def profile_count_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Education, experience and language counts beside followers and recommendations."""
-    return count_features_of(Tables(spark, tables_dir).latest)
+    return Tables(spark, tables_dir).latest_of(*P.count_features())
 
 
 def profile_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Filled count and percentage of the thirteen key fields."""
-    return Tables(spark, tables_dir).latest.select(
-        "id", P.filled_fields().cast("int").alias("filled_fields"), P.filled_pct().alias("filled_pct"))
+    return Tables(spark, tables_dir).latest_of(
+        P.filled_fields().cast("int").alias("filled_fields"), P.filled_pct().alias("filled_pct"))
 
 
 def seniority_of(latest: DataFrame) -> DataFrame:
@@ -96,7 +97,8 @@ def seniority_of(latest: DataFrame) -> DataFrame:
 
 def seniority_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seniority from leadership keywords in the position and the first job title."""
-    return seniority_of(Tables(spark, tables_dir).latest)
+    return seniority_of(Tables(spark, tables_dir).latest_of(
+        "position", F.array(F.struct(P.first_job_title().alias("title"))).alias("experience")))
 
 
 def suggestions_of(latest: DataFrame) -> DataFrame:
@@ -105,12 +107,12 @@ def suggestions_of(latest: DataFrame) -> DataFrame:
 
 def profile_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Improvement codes that apply to each profile, in fixed order."""
-    return suggestions_of(Tables(spark, tables_dir).latest)
+    return Tables(spark, tables_dir).latest_of(P.suggestions().alias("suggestions"))
 
 
 def completeness_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profile count, mean completeness and fully filled profiles per country code."""
-    df = Tables(spark, tables_dir).latest.select(
+    df = Tables(spark, tables_dir).latest_of(
         "country_code", P.filled_fields().alias("ff"), P.filled_pct().alias("fp"))
     return df.groupBy("country_code").agg(
         F.count(F.lit(1)).alias("profiles"),
