@@ -15,11 +15,15 @@ from talentlens.session import output_path
 
 
 class Tables:
-    """Input tables under `tables_dir` (one Parquet table per name)."""
+    """Input tables under `tables_dir` (one Parquet table per name).
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    Profiles are read with the declared schema; `validate` also checks every file's
+    footer against it first (the ingestion job does)."""
+
+    def __init__(self, spark: SparkSession, tables_dir: str, validate: bool = False):
         self.spark = spark
         self.dir = tables_dir.rstrip("/")
+        self.validate = validate
 
     def path(self, name: str) -> str:
         return io.table_path(self.dir, name)
@@ -32,7 +36,7 @@ class Tables:
 
     @cached_property
     def profiles(self) -> DataFrame:
-        return io.read_profiles(self.spark, self.path("profiles"))
+        return io.read_profiles(self.spark, self.path("profiles"), self.validate)
 
     @cached_property
     def latest(self) -> DataFrame:
@@ -57,7 +61,7 @@ class Tables:
 
         Copies of one id never share the greatest fetched_at (a promise of the table), so
         the latest title is that of the latest full copy."""
-        return materialize(self.latest_of(normalized_title().alias("title")))
+        return self.latest_of(normalized_title().alias("title"))
 
     @cached_property
     def submissions(self) -> DataFrame:

@@ -19,7 +19,7 @@ from talentlens.sources import tables as io
 def ingest_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate the raw fetches against the declared schema, keep the latest copy of each
     profile and overwrite the clean profile table; reruns write the same table."""
-    t = Tables(spark, tables_dir)
+    t = Tables(spark, tables_dir, validate=True)
     path = t.out("profiles_latest")
     io.write_table(t.latest, path)
     return spark.read.parquet(path)

@@ -18,7 +18,7 @@ from talentlens.operators.ranking import global_rank
 from talentlens.operators.vectors import broadcast_if_small, materialize
 from talentlens.plans.common import Tables
 from talentlens.plans.demand import state_category_demand_of
-from talentlens.plans.titles import classify_titles_of
+from talentlens.plans.titles import classify_titles_of, titles_of
 from talentlens.schema import FALLBACK_CATEGORY, PROFILE_FIELD_NAMES, STRONG_TIERS, TIER_NAMES
 from talentlens.sources import demand as dsrc
 from talentlens.sources import tables as io
@@ -54,7 +54,7 @@ class Scoring:
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.t = Tables(spark, tables_dir)
         self.title_map = materialize(
-            classify_titles_of(self.t.titles, self.t.categories, self.t.term_vectors), small=True)
+            classify_titles_of(titles_of(self.t.latest), self.t.categories, self.t.term_vectors), small=True)
         self.demand = materialize(
             state_category_demand_of(dsrc.combine_results(self.t.demand_counts)), small=True)
         self._scored = None

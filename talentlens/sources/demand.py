@@ -52,13 +52,19 @@ def read_state_files(spark: SparkSession, folder: str) -> DataFrame:
                      F.col("Job").alias("job"), F.col("Count").alias("count"))
 
 
-def write_demand_csv(demand: DataFrame, folder: str) -> None:
-    """Headered CSV, one folder per state."""
-    (demand.select("state", "category", "job_count").write.mode("overwrite")
-     .options(**CSV_OPTIONS).partitionBy("state").csv(folder))
-
-
-def read_demand_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the per-state CSV folders back, the state coming from the folder name."""
-    return (spark.read.options(**CSV_OPTIONS).schema(DEMAND_CSV_SCHEMA).csv(folder)
-            .select("state", "category", "job_count"))
+def write_demand_csv(demand: DataFrame, folder: str, by_state: bool = True) -> None:
+    """Headered CSV: one folder per state, or one combined table of all states."""
+    w = demand.select("state", "category", "job_count").write.mode("overwrite").options(**CSV_OPTIONS)
+    if by_state:
+        w = w.partitionBy("state")
+    w.csv(folder)
+
+
+def read_demand_csv(spark: SparkSession, folder: str, by_state: bool = True) -> DataFrame:
+    """Read a demand CSV table back; per-state folders give the state from the folder name."""
+    if by_state:
+        return (spark.read.options(**CSV_OPTIONS).schema(DEMAND_CSV_SCHEMA).csv(folder)
+                .select("state", "category", "job_count"))
+    combined = T.StructType([DEMAND_CSV_SCHEMA["state"], DEMAND_CSV_SCHEMA["category"],
+                             DEMAND_CSV_SCHEMA["job_count"]])
+    return spark.read.options(**CSV_OPTIONS).schema(combined).csv(folder)

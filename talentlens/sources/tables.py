@@ -33,13 +33,16 @@ def _shape(dt: T.DataType):
     return dt.simpleString()
 
 
-def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_declared(spark: SparkSession, path: str, schema: T.StructType, validate: bool = True) -> DataFrame:
     """Read a Parquet table with a declared schema, rejecting files that differ.
 
-    The footers of all files are merged by a distributed job (`mergeSchema`); a file
-    with another type fails the merge, and an extra or missing column shows up in the
-    merged schema. Only then is the table read with the declared schema.
+    With `validate`, the footers of all files are first merged by a distributed job
+    (`mergeSchema`): a file with another type fails the merge, and an extra or missing
+    column shows up in the merged schema. Without it the declared schema is applied
+    directly, and an incompatible file fails when it is read.
     """
+    if not validate:
+        return spark.read.schema(schema).parquet(path)
     try:
         merged = spark.read.option("mergeSchema", "true").parquet(path).schema
     except Exception as exc:
@@ -50,8 +53,8 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return spark.read.schema(schema).parquet(path)
 
 
-def read_profiles(spark: SparkSession, path: str) -> DataFrame:
-    return read_declared(spark, path, PROFILE_SCHEMA)
+def read_profiles(spark: SparkSession, path: str, validate: bool = True) -> DataFrame:
+    return read_declared(spark, path, PROFILE_SCHEMA, validate)
 
 
 def read_submissions(spark: SparkSession, path: str) -> DataFrame:

@@ -200,3 +200,11 @@ def test_top_titles_exact(spark, sf001, k):
     assert all(exact[r.title] == r.est_count for r in got)
     n = sum(exact.values())
     assert {t for t, c in exact.items() if c > n / k} <= {r.title for r in got}
+
+
+def test_ingest_rejects_a_file_with_another_schema(spark, tmp_path):
+    from talentlens.sources.tables import SchemaMismatch, read_profiles
+    folder = str(tmp_path / "profiles")
+    spark.createDataFrame([(1, "x")], "id bigint, name string").write.parquet(folder)
+    with pytest.raises(SchemaMismatch):
+        read_profiles(spark, folder)
