@@ -3,8 +3,9 @@
 Each job reads its source folder with `readStream` (one file per trigger by default),
 keeps its progress in a checkpoint folder under the shared workspace and maintains its
 output with `foreachBatch`. Results do not depend on how rows fall into batches: the
-per-batch reductions are associative (min/max of a struct key, sums), and duplicates
-across batches are removed by Spark's streaming deduplication state.
+reductions are associative (min/max of a struct key, counts), kept either in Spark's
+state store or in a small versioned table, and duplicates across batches are removed by
+Spark's streaming deduplication state.
 """
 
 from __future__ import annotations
@@ -13,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from talentlens.operators.dedupe import latest_copies
 from talentlens.operators.vectors import materialize
 from talentlens.plans.common import Tables
 from talentlens.plans.demand import CELL, backfill_of, grid_of, pages_of, state_category_demand_of
@@ -21,7 +21,7 @@ from talentlens.plans.submissions import submission_advice_of
 from talentlens.schema import PROFILE_SCHEMA, RESULT_PAGE_SCHEMA, SUBMISSION_SCHEMA
 from talentlens.sources import demand as dsrc
 from talentlens.sources import submissions as ssrc
-from talentlens.streaming.tables import BatchOutputs, VersionedTable
+from talentlens.streaming.tables import BatchOutputs, ChangeLog, VersionedTable
 
 UPSERT_COLUMNS = ["id", "name", "city", "position", "followers", "fetched_at", "copies"]
 
@@ -34,39 +34,38 @@ def file_stream(spark: SparkSession, folder: str, schema: T.StructType, glob: st
     return r.parquet(folder)
 
 
-def run_to_end(stream_df: DataFrame, handler, checkpoint: str) -> None:
+def run_to_end(stream_df: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> None:
     """Process everything available now, then stop; a later call resumes from `checkpoint`."""
-    q = (stream_df.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
+    q = (stream_df.writeStream.outputMode(output_mode).foreachBatch(handler)
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
     if q.exception():
         raise q.exception()
 
 
-def profile_upserts(spark: SparkSession, source: DataFrame, root: str) -> VersionedTable:
-    """Keep the latest copy of every profile, and the number of copies seen, from a stream."""
-    table = VersionedTable(spark, f"{root}/table")
+def profile_upserts(spark: SparkSession, source: DataFrame, root: str) -> ChangeLog:
+    """Keep the latest copy of every profile, and the number of copies seen, from a stream.
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        reduced = latest_copies(batch, "id", "fetched_at", "copies")
-        prev = table.before(batch_id)
-        if prev is not None:
-            both = prev.unionByName(reduced)
-            total = both.groupBy("id").agg(F.sum("copies").alias("__total"))
-            best = latest_copies(both.drop("copies"), "id", "fetched_at", None)
-            reduced = best.join(total, "id").withColumnRenamed("__total", "copies")
-        table.write(reduced.select(*PROFILE_SCHEMA.fieldNames(), "copies"), batch_id)
-
-    run_to_end(source, merge, f"{root}/_checkpoint")
-    return table
+    A streaming aggregate holds, per id, the smallest (-fetched_at, columns...) struct and
+    the copy count in Spark's state store, so a late older copy never replaces a newer
+    one. In update mode each micro-batch emits only the ids it changed; they are appended
+    to a change log keyed by batch id, and the table is the newest change of every id.
+    """
+    others = [c for c in PROFILE_SCHEMA.fieldNames() if c != "id"]
+    best = F.min(F.struct((-F.unix_micros("fetched_at")).alias("__k"), *[F.col(c) for c in others]))
+    updates = source.groupBy("id").agg(best.alias("best"), F.count(F.lit(1)).alias("copies")).select(
+        "id", *[F.col("best").getField(c).alias(c) for c in others], "copies")
+    log = ChangeLog(spark, f"{root}/changes", "id")
+    run_to_end(updates, lambda batch, batch_id: log.write(batch, batch_id), f"{root}/_checkpoint", "update")
+    return log
 
 
 def stream_profile_upserts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest-copy profile table maintained from the profile fetches read as a stream."""
     t = Tables(spark, tables_dir)
     root = t.out("stream_profile_upserts")
-    table = profile_upserts(spark, file_stream(spark, t.dir, PROFILE_SCHEMA, "profiles.parquet"), root)
-    return table.current().select(*UPSERT_COLUMNS)
+    log = profile_upserts(spark, file_stream(spark, t.dir, PROFILE_SCHEMA, "profiles.parquet"), root)
+    return log.current().select(*UPSERT_COLUMNS)
 
 
 def page_count_stream(spark: SparkSession, t: Tables, source: DataFrame, root: str) -> DataFrame:
