@@ -93,12 +93,14 @@ title_map AS (
                              ORDER BY similarity IS NULL, round(similarity, 9) DESC, category) = 1
 )"""
 
-SCORED = TITLE_MAP + "," + DEMAND.lstrip() + f""",
+def _scoring_ctes(source: str) -> str:
+    """CTEs base, scored and tiers that score the rows of relation `source`."""
+    return f"""
 base AS (
   SELECT l.*, {TITLE} AS title, string_split(city, ', ')[2] AS state,
          {_hits('position')} AS position_hits, {_hits('experience[1].title')} AS title_hits,
          round({FILLED} / 13.0 * 100, 2) AS filled_pct
-  FROM latest l
+  FROM {source} l
 ),
 scored AS (
   SELECT b.*, coalesce(m.category, 'Miscellaneous') AS category,
@@ -117,6 +119,9 @@ tiers AS (
   FROM scored
 )"""
 
+
+SCORED = TITLE_MAP + "," + DEMAND.lstrip() + "," + _scoring_ctes("latest")
+
 CURRENT_JOBS = "WITH" + LATEST + """
 SELECT id, name, city, position, current_company.name AS company, experience[1].title AS job_title
 FROM latest"""
@@ -422,6 +427,80 @@ WHERE c.title IS NOT NULL AND c.title NOT IN (SELECT title FROM known)
 UNION ALL
 SELECT NULL AS title, 'no_title' AS reason, profiles FROM counts WHERE title IS NULL"""
 
+EDU_TEXT = """CASE WHEN coalesce(len(education), 0) = 0 THEN ''
+       ELSE coalesce(regexp_replace(regexp_replace(split_part(education[1].degree, ', ', 1), '^\[', ''),
+                                    '\]$', ''), 'null')
+            || ' in ' || coalesce(education[1].field, 'null') || ' from ' || coalesce(education[1].title, 'null')
+  END"""
+
+ZEROS = "list_transform(range(200), lambda x: 0.0)"
+
+
+def _mean_vectors(name: str, texts: str, space: str, lower: bool) -> str:
+    """CTEs ending in `{name}_vec(txt, vec)`: mean `space` vector of each distinct text."""
+    src = "lower(txt)" if lower else "txt"
+    return f"""
+{name}_tok AS (SELECT txt, {TOKENS.format(t=src)} AS tokens FROM (SELECT DISTINCT txt FROM {texts})),
+{name}_tv AS (SELECT DISTINCT term, vector FROM term_vectors WHERE space = '{space}'),
+{name}_occ AS (SELECT txt, len(tokens) AS n, unnest(tokens) AS term FROM {name}_tok),
+{name}_known AS (SELECT o.txt, o.n, v.vector FROM {name}_occ o JOIN {name}_tv v ON o.term = v.term),
+{name}_elem AS (SELECT k.txt, k.n, g.i, sum(k.vector[g.i]) AS s FROM {name}_known k, range(1, 201) g(i)
+                GROUP BY k.txt, k.n, g.i),
+{name}_sum AS (SELECT txt, list(s / n ORDER BY i) AS vec FROM {name}_elem GROUP BY txt, n),
+{name}_vec AS (SELECT t.txt, coalesce(v.vec, {ZEROS}) AS vec FROM {name}_tok t LEFT JOIN {name}_sum v ON v.txt = t.txt)"""
+
+
+def _cos(a: str, b: str) -> str:
+    return f"list_dot_product({a}, {b}) / (sqrt(list_dot_product({a}, {a})) * sqrt(list_dot_product({b}, {b})))"
+
+
+def _zero(v: str) -> str:
+    return f"list_dot_product({v}, {v}) = 0"
+
+
+FIELD_VECTORS = f"""
+fields AS (SELECT id, coalesce({TITLE}, '') AS tkey, {EDU_TEXT} AS ekey, about FROM latest),
+tkeys AS (SELECT tkey AS txt FROM fields),
+ekeys AS (SELECT ekey AS txt FROM fields),""" + _mean_vectors("t", "tkeys", "title", False) + "," + \
+    _mean_vectors("e", "ekeys", "education", True) + """,
+pv AS (SELECT f.id, f.about, tv.vec AS t, ev.vec AS e
+       FROM fields f JOIN t_vec tv ON tv.txt = f.tkey JOIN e_vec ev ON ev.txt = f.ekey)"""
+
+EMBED_PROFILE_FIELDS = "WITH" + LATEST + "," + FIELD_VECTORS + """
+SELECT id, t AS title_vector, e AS education_vector FROM pv"""
+
+MATCH_EXEMPLARS = "WITH" + SCORED + "," + FIELD_VECTORS + f""",
+cand AS (SELECT pv.* FROM pv JOIN tiers s ON s.id = pv.id WHERE s.tier IN (3, 4) AND pv.about IS NOT NULL),
+pairs AS (
+  SELECT p.id, c.id AS exemplar_id, c.about AS exemplar_about,
+         CASE WHEN {_zero('p.t')} OR {_zero('p.e')} OR {_zero('c.t')} OR {_zero('c.e')} THEN NULL
+              ELSE {_cos('p.t', 'c.t')} + {_cos('p.e', 'c.e')} END AS similarity
+  FROM pv p JOIN cand c ON c.id <> p.id
+)
+SELECT id, exemplar_id, similarity, exemplar_about FROM pairs
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY similarity IS NULL, round(similarity, 9) DESC, exemplar_id) = 1"""
+
+BUILD_EXEMPLAR_POOL = "WITH" + SCORED + f"""
+SELECT id, {EDU_TEXT} AS education_text, coalesce(title, '') AS title, about FROM tiers WHERE tier IN (3, 4)"""
+
+SCORE_DRIFT_BETWEEN_FETCHES = "WITH" + TITLE_MAP + "," + DEMAND.lstrip() + """,
+multi AS (SELECT id FROM profiles GROUP BY id HAVING count(DISTINCT fetched_at) >= 2),
+copies AS (
+  (SELECT *, 'first' AS which FROM profiles QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at) = 1)
+  UNION ALL
+  (SELECT *, 'last' AS which FROM profiles QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) = 1)
+),
+src AS (SELECT c.* FROM copies c JOIN multi m ON m.id = c.id),""" + _scoring_ctes("src") + """
+SELECT id, max(score) FILTER (WHERE which = 'first') AS first_score,
+       max(score) FILTER (WHERE which = 'last') AS last_score,
+       max(score) FILTER (WHERE which = 'last') - max(score) FILTER (WHERE which = 'first') AS delta,
+       max(tier) FILTER (WHERE which = 'first') <> max(tier) FILTER (WHERE which = 'last') AS tier_changed
+FROM tiers GROUP BY id HAVING count(*) = 2"""
+
+APPROX_TOP_TITLES = "WITH" + LATEST + f"""
+SELECT {TITLE} AS title, count(*) AS est_count FROM latest WHERE {TITLE} IS NOT NULL
+GROUP BY 1 ORDER BY est_count DESC, title LIMIT 100"""
+
 REFERENCE_SQL = {
     "current_jobs": CURRENT_JOBS,
     "normalize_titles": NORMALIZE_TITLES,
@@ -465,6 +544,11 @@ REFERENCE_SQL = {
     "embed_titles": EMBED_TITLES,
     "low_confidence_titles": LOW_CONFIDENCE_TITLES,
     "unclassified_titles": UNCLASSIFIED_TITLES,
+    "embed_profile_fields": EMBED_PROFILE_FIELDS,
+    "match_exemplars": MATCH_EXEMPLARS,
+    "build_exemplar_pool": BUILD_EXEMPLAR_POOL,
+    "score_drift_between_fetches": SCORE_DRIFT_BETWEEN_FETCHES,
+    "approx_top_titles": APPROX_TOP_TITLES,
 }
 
 
