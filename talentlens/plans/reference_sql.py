@@ -427,7 +427,7 @@ WHERE c.title IS NOT NULL AND c.title NOT IN (SELECT title FROM known)
 UNION ALL
 SELECT NULL AS title, 'no_title' AS reason, profiles FROM counts WHERE title IS NULL"""
 
-EDU_TEXT = """CASE WHEN coalesce(len(education), 0) = 0 THEN ''
+EDU_TEXT = r"""CASE WHEN coalesce(len(education), 0) = 0 THEN ''
        ELSE coalesce(regexp_replace(regexp_replace(split_part(education[1].degree, ', ', 1), '^\[', ''),
                                     '\]$', ''), 'null')
             || ' in ' || coalesce(education[1].field, 'null') || ' from ' || coalesce(education[1].title, 'null')
