@@ -165,13 +165,18 @@ def demand_coverage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
           for c in ["cells", "stored", "fresh", "missing", "pages", "blocked_pages"]]))
 
 
+def utc_day(ts: str):
+    """UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / 86_400_000_000).cast("int"))
+
+
 def page_fetch_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily fetch outcomes: failed, blocked, parsed and pages without a count."""
     p = psrc.with_counts(psrc.distinct_pages(Tables(spark, tables_dir).result_pages))
     failed = (F.col("http_status") != 200) | F.col("html").isNull()
     blocked = ~failed & F.lower("html").contains(psrc.BLOCK_MARKER)
     parsed = ~failed & ~blocked & F.col("job_count").isNotNull()
-    return p.groupBy(F.to_date("fetched_at").alias("day")).agg(
+    return p.groupBy(utc_day("fetched_at").alias("day")).agg(
         F.count(F.lit(1)).alias("pages"),
         F.sum(failed.cast("long")).alias("failed"),
         F.sum(blocked.cast("long")).alias("blocked"),
@@ -202,7 +207,7 @@ def demand_backfill_rounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     t = Tables(spark, tables_dir)
     pages = pages_of(t.result_pages).where(F.col("usable_count").isNotNull())
-    day = F.to_date("fetched_at")
+    day = utc_day("fetched_at")
     per_cell = pages.groupBy(*CELL).agg(F.min(F.struct(
         day.alias("day"), (-F.unix_micros("fetched_at")).alias("t"), (-F.col("page_id")).alias("p"),
         F.col("usable_count").alias("c"))).alias("b")).select(

@@ -90,7 +90,7 @@ def test_page_health_law(spark, sf001):
 def test_rounds_use_earliest_day(spark, sf001):
     rounds = demand.demand_backfill_rounds(spark, sf001)
     pages = demand.pages_of(Tables(spark, sf001).result_pages).where(F.col("usable_count").isNotNull())
-    first_day = pages.groupBy("state", "category").agg(F.min(F.to_date("fetched_at")).alias("d"))
+    first_day = pages.groupBy("state", "category").agg(F.min(demand.utc_day("fetched_at")).alias("d"))
     j = rounds.where(F.col("filled_day").isNotNull()).join(first_day, ["state", "category"])
     assert j.where(F.col("filled_day") != F.col("d")).count() == 0
 
