@@ -15,13 +15,18 @@ from pyspark.sql import functions as F
 from talentlens.session import ensure_checkpoint_dir
 
 _LOW_BITS = 33
+ROWS_PER_RANGE = 2_000_000
 
 
 def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank",
                 partitions: int | None = None) -> DataFrame:
-    """Append a 1-based position in `order`, which must be a total order on the rows."""
+    """Append a 1-based position in `order`, which must be a total order on the rows.
+
+    Without `partitions`, the number of ranges grows with the row count (about
+    ROWS_PER_RANGE rows each, at least the shuffle-partition setting)."""
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                          -(-df.count() // ROWS_PER_RANGE))
     numbered = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
                 .withColumn("__mid", F.monotonically_increasing_id()))
     ensure_checkpoint_dir(spark)
