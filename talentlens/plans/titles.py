@@ -72,11 +72,12 @@ def category_vectors(categories: DataFrame, vectors: DataFrame, dim: int = VECTO
     The category table is a small dimension table; its size is checked before it is
     brought to the driver and shipped with the tasks.
     """
-    names = sorted({r["category"] for r in collect_bounded(categories, MAX_CATEGORIES, "job_categories")})
     labels = categories.select("category", F.lower("category").alias("__label")).distinct()
     found = labels.join(vectors.select(F.col(label_col).alias("__label"), F.col(vector_col).alias("v")),
-                        "__label")
-    got = {r["category"]: r["v"] for r in collect_bounded(found, MAX_CATEGORIES, "category vectors")}
+                        "__label", "left")
+    rows = collect_bounded(found, MAX_CATEGORIES, "job_categories")
+    names = sorted({r["category"] for r in rows})
+    got = {r["category"]: r["v"] for r in rows if r["v"] is not None}
     mat = np.zeros((len(names), dim))
     for i, n in enumerate(names):
         if got.get(n) is not None:
