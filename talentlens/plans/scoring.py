@@ -17,7 +17,7 @@ from talentlens.functions import profile as P
 from talentlens.operators.ranking import global_rank
 from talentlens.operators.vectors import broadcast_if_small, materialize
 from talentlens.plans.common import Tables
-from talentlens.plans.demand import state_category_demand_of
+from talentlens.plans.demand import build_demand_table, state_category_demand_of
 from talentlens.plans.titles import classify_titles_of, titles_of
 from talentlens.schema import FALLBACK_CATEGORY, PROFILE_FIELD_NAMES, STRONG_TIERS, TIER_NAMES
 from talentlens.sources import demand as dsrc
@@ -204,3 +204,19 @@ def score_drift_between_fetches(spark: SparkSession, tables_dir: str) -> DataFra
     return agg.select("id", "first_score", "last_score",
                       (F.col("last_score") - F.col("first_score")).alias("delta"),
                       (F.col("__t1") != F.col("__t2")).alias("tier_changed"))
+
+
+def demand_vs_supply(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per demand cell: advertised jobs against located profiles of that state and category.
+
+    One row per (state, category) of the demand grid; `jobs_per_profile` is NULL when the
+    cell has no count or no profile. Profile counts are one aggregate over the scored
+    profiles, joined to the grid-sized demand table.
+    """
+    table = build_demand_table(spark, tables_dir)
+    supply = scored_profiles(spark, tables_dir).groupBy("state", "category").agg(
+        F.count(F.lit(1)).alias("profiles"))
+    j = table.join(supply, ["state", "category"], "left").withColumn(
+        "profiles", F.coalesce("profiles", F.lit(0)).cast("bigint"))
+    return j.select("state", "category", "job_count", "profiles",
+                    F.when(F.col("profiles") > 0, F.col("job_count") / F.col("profiles")).alias("jobs_per_profile"))

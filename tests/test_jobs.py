@@ -208,3 +208,18 @@ def test_ingest_rejects_a_file_with_another_schema(spark, tmp_path):
     spark.createDataFrame([(1, "x")], "id bigint, name string").write.parquet(folder)
     with pytest.raises(SchemaMismatch):
         read_profiles(spark, folder)
+
+
+def test_demand_vs_supply_covers_grid_and_profiles(spark, sf001):
+    from talentlens.plans.scoring import demand_vs_supply, scored_profiles
+    out = demand_vs_supply(spark, sf001)
+    rows = out.collect()
+    assert len(rows) == demand.demand_grid(spark, sf001).count()
+    grid = {(r.state, r.category) for r in rows}
+    scored = scored_profiles(spark, sf001).select("state", "category").collect()
+    assert sum(r.profiles for r in rows) == sum((s.state, s.category) in grid for s in scored)
+    for r in rows:
+        if r.profiles and r.job_count is not None:
+            assert math.isclose(r.jobs_per_profile, r.job_count / r.profiles)
+        else:
+            assert r.jobs_per_profile is None
