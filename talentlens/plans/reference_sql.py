@@ -501,6 +501,12 @@ APPROX_TOP_TITLES = "WITH" + LATEST + f"""
 SELECT {TITLE} AS title, count(*) AS est_count FROM latest WHERE {TITLE} IS NOT NULL
 GROUP BY 1 ORDER BY est_count DESC, title LIMIT 100"""
 
+DEMAND_VS_SUPPLY = "WITH" + SCORED + "," + PAGES + "," + GRID + BACKFILL.split(GRID, 1)[1] + """,
+supply AS (SELECT state, category, count(*) AS profiles FROM scored GROUP BY state, category)
+SELECT b.state, b.category, b.job_count, coalesce(s.profiles, 0) AS profiles,
+       CASE WHEN coalesce(s.profiles, 0) > 0 THEN b.job_count / s.profiles END AS jobs_per_profile
+FROM backfill b LEFT JOIN supply s ON s.state = b.state AND s.category = b.category"""
+
 REFERENCE_SQL = {
     "current_jobs": CURRENT_JOBS,
     "normalize_titles": NORMALIZE_TITLES,
@@ -549,6 +555,7 @@ REFERENCE_SQL = {
     "build_exemplar_pool": BUILD_EXEMPLAR_POOL,
     "score_drift_between_fetches": SCORE_DRIFT_BETWEEN_FETCHES,
     "approx_top_titles": APPROX_TOP_TITLES,
+    "demand_vs_supply": DEMAND_VS_SUPPLY,
 }
 
 
