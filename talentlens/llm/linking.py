@@ -55,14 +55,15 @@ class Forest:
             self.links.append((a, b))
 
 
-def spanning_links(rows: DataFrame, forest_of: Callable[[list], list[tuple[int, int]]]) -> DataFrame:
-    """Links (a, b) that connect all rows which are similar and share a `key`.
+def spanning_links(rows: DataFrame, items: DataFrame, forest_of: Callable[[list], list[tuple[int, int]]]) -> DataFrame:
+    """Links (a, b) that connect all ids which are similar and share a key.
 
-    rows: key, id (long) and `item` (binary). forest_of gets the items of some rows of one
-    key and returns a spanning forest of the similar ones, as pairs of positions. Keys with
-    one row give nothing.
+    rows: key and id (both long); items: id and item (binary). forest_of gets the items of
+    some ids of one key and returns a spanning forest of the similar ones, as pairs of
+    positions. Only narrow rows are shuffled to find the keys that more than one id has.
     """
-    counts = rows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    # a merge join at every size: its large partitions can be split, and its cost follows the input
+    counts = rows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").hint("merge")
     blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
@@ -70,36 +71,35 @@ def spanning_links(rows: DataFrame, forest_of: Callable[[list], list[tuple[int,
              .withColumn("other", other)
              # with more than one block, a block meets every other one, and itself within those meetings
              .where("blocks = 1 or own <> other")
-             .select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "id", "item"))
+             .select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "id"))
+    found = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, ids, items = None, [], []
-        a: list[int] = []
-        b: list[int] = []
+        group, ids, members = None, [], []
+        links: list[tuple[int, int]] = []
 
         def close() -> None:
             if len(ids) > 1:
-                for x, y in forest_of(items):
-                    a.append(ids[x])
-                    b.append(ids[y])
+                links.extend((ids[x], ids[y]) for x, y in forest_of(members))
+
+        def out() -> pa.RecordBatch:
+            pairs = np.array(links, np.int64).reshape(-1, 2)
+            links.clear()
+            return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], schema=found)
 
         for batch in batches:
-            keys, i, j, new_ids, new_items = (c.to_pylist() for c in batch.columns)
-            for g in zip(keys, i, j, new_ids, new_items):
-                if g[:3] != group:
+            for key, i, j, id_, item in zip(*(c.to_pylist() for c in batch.columns)):
+                if (key, i, j) != group:
                     close()
-                    group, ids, items = g[:3], [], []
-                ids.append(g[3])
-                items.append(g[4])
-            if a:
-                yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
-                a.clear()
-                b.clear()
+                    group, ids, members = (key, i, j), [], []
+                ids.append(id_)
+                members.append(item)
+            yield out()
         close()
-        if a:
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+        yield out()
 
-    return (dealt.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j", "id")
+    return (dealt.join(items.select("id", "item"), "id").select("key", "i", "j", "id", "item")
+            .repartition("key", "i", "j").sortWithinPartitions("key", "i", "j", "id")
             .mapInArrow(compare, "a long, b long").where("a <> b").distinct())
 
 

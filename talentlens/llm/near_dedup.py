@@ -40,11 +40,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, percent: int = 85)
     classes = (signed.where("n_shingles > 0").groupBy("class")
                .agg(F.min("doc_id").alias("id"), F.first("signature").alias("item")))
     classes = saved(classes)
-    close = components(spanning_links(_filed(classes), _close_forest))
+    close = components(spanning_links(_filed(classes), classes, _close_forest))
     close = saved(close.select(F.col("component").alias("key"), "id"))
     sets = (docs.join(small_side(close.select(F.col("id").alias("doc_id"))), "doc_id", "left_semi")
             .mapInArrow(_set_maker(shingle_words), "id long, item binary"))
-    links = spanning_links(close.join(sets, "id").select("key", "id", "item"), _linker(percent))
+    links = spanning_links(close, sets, _linker(percent))
     found = (classes.select("class", "id").join(components(links), "id", "left")
              .select("class", F.coalesce("component", "id").alias("component_id")))
     return (signed.join(found, "class", "left")
@@ -86,7 +86,7 @@ def _filed(classes: DataFrame) -> DataFrame:
 
     keys = [F.xxhash64(F.lit(PLACES * c + out), *[part(CHUNK_SIZE * c + p) for p in range(CHUNK_SIZE) if p != out])
             for c in range(CHUNKS) for out in range(CHUNK_SIZE)]
-    return classes.select(F.explode(F.array(*keys)).alias("key"), "id", "item")
+    return classes.select(F.explode(F.array(*keys)).alias("key"), "id")
 
 
 def _close_forest(items: list[bytes]) -> list[tuple[int, int]]:
