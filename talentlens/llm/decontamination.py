@@ -13,26 +13,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentlens.llm.words import WordHashes, shingles, words_of
+from talentlens.llm.words import BareWordHashes, shingles, words_of
 
 MIN_TILE = 5
 #: Bytes of benchmark text that tasks hold at a time; a larger benchmark takes several passes.
 BLOCK_BYTES = 32_000_000
-_MARKS = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
-
-
-class BareWordHashes(WordHashes):
-    """Hashes of words without ASCII punctuation at their ends."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.size:
-            self.clear()
-        h = self[word] = xxhash.xxh3_64_intdigest(word.strip(_MARKS) or word)
-        return h
 
 
 def tiles(document: np.ndarray, item: np.ndarray, seeds: list[tuple[int, int]], least: int) -> list[tuple[int, int, int]]:

@@ -6,12 +6,15 @@ are 64-bit and the same in every process.
 
 from __future__ import annotations
 
+import string
+
 import numpy as np
 import xxhash
 
 _MIX1 = np.uint64(0xBF58476D1CE4E5B9)
 _MIX2 = np.uint64(0x94D049BB133111EB)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+_MARKS = string.punctuation.encode()
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -26,16 +29,28 @@ class WordHashes(dict):
         super().__init__()
         self.size = size
 
+    @staticmethod
+    def hash_of(word: bytes) -> int:
+        return xxhash.xxh3_64_intdigest(word)
+
     def __missing__(self, word: bytes) -> int:
         if len(self) >= self.size:
             self.clear()
-        h = self[word] = xxhash.xxh3_64_intdigest(word)
+        h = self[word] = self.hash_of(word)
         return h
 
     def of(self, words: list[bytes]) -> np.ndarray:
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
+class BareWordHashes(WordHashes):
+    """Hashes of words without ASCII punctuation at their ends."""
+
+    @staticmethod
+    def hash_of(word: bytes) -> int:
+        return xxhash.xxh3_64_intdigest(word.strip(_MARKS) or word)
+
+
 def mixed(h: np.ndarray) -> np.ndarray:
     """A bijective scramble of 64-bit values, so that every bit depends on all others."""
     h = (h ^ (h >> np.uint64(30))) * _MIX1
