@@ -31,6 +31,8 @@ BACK = LENGTH - ANCHOR
 CHUNK = 1 << 20
 #: Different segments with one anchor that a task compares in memory; more are compared by a grouped table.
 GROUP_SEGMENTS = 20_000
+#: Sources that may be sent to every executor (about 60 bytes each); more are joined by a shuffle.
+LISTED_SEGMENTS = 2_000_000
 
 _BYTE = np.random.default_rng(5).integers(0, 2**64, 256, dtype=np.uint64)
 _STEP, _MIX = 0x9E3779B97F4A7C15, np.uint64(0xBF58476D1CE4E5B9)
@@ -218,7 +220,8 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
     sources = rows.where("anchor is not null")
     listed = sources.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "at", "first", "last")).alias("sources"))
     path = scratch_path(spark, "surroundings")
-    (docs.select("doc_id", "text").join(small_side(listed), "doc_id").mapInArrow(
+    few_listed = sources.count() <= LISTED_SEGMENTS
+    (docs.select("doc_id", "text").join(F.broadcast(listed) if few_listed else listed, "doc_id").mapInArrow(
         _surroundings, "anchor long, doc_id long, at long, first long, last long, before binary, after binary").write.parquet(path))
     around = spark.read.parquet(path)
     large = small_side(around.groupBy("anchor").count().where(F.col("count") > GROUP_SEGMENTS).select("anchor"))
