@@ -17,6 +17,7 @@ from talentlens.plans.common import Tables
 from talentlens.sources import demand as dsrc
 from talentlens.sources import pages as psrc
 from talentlens.sources import tables as io
+from talentlens.streaming.tables import VersionedTable
 
 MAX_CATEGORIES = 10_000
 CELL = ["state", "category"]
@@ -62,15 +63,13 @@ def state_category_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pages_of(result_pages: DataFrame) -> DataFrame:
     """Distinct pages with blocked flag, count text and parsed count (NULL when blocked)."""
-    p = psrc.with_counts(psrc.distinct_pages(result_pages))
-    blocked = psrc.is_blocked(F.col("html"), F.col("http_status"))
-    return p.withColumn("blocked", blocked).withColumn(
+    return psrc.parsed_pages(result_pages).withColumn(
         "usable_count", F.when(~F.col("blocked"), F.col("job_count")))
 
 
 def extract_result_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Job count shown on each stored search-result page."""
-    p = psrc.with_counts(psrc.distinct_pages(Tables(spark, tables_dir).result_pages))
+    p = psrc.parsed_pages(Tables(spark, tables_dir).result_pages)
     return p.select("page_id", "state", "category", "fetched_at", "count_text", "job_count")
 
 
@@ -124,17 +123,20 @@ def backfill_demand_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_demand_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The resumable demand job: stored results plus parsed pages into one table per cell.
 
-    A previous output, if present, joins the stored counts, so a rerun after a stop
-    keeps every count already found and gives the same table.
+    The newest finished output joins the stored counts, so a rerun after a stop keeps
+    every count already found and gives the same table. Each run writes a new version; one
+    that was stopped half-way is never read.
     """
     t = Tables(spark, tables_dir)
-    path = t.out("demand_table")
+    versions = VersionedTable(spark, t.out("demand_table"))
+    previous = versions.current()
     stored = dsrc.combine_results(t.demand_counts)
-    if io.path_exists(spark, path):
-        stored = stored.unionByName(spark.read.parquet(path).select("state", "category", "job_count"))
+    if previous is not None:
+        stored = stored.unionByName(previous.select("state", "category", "job_count"))
     table = backfill_of(grid_of(t.regions, t.categories), stored, pages_of(t.result_pages)).select(
         "state", "category", "job_count")
-    return io.replace_table(spark, table, path)
+    versions.add(table)
+    return versions.current()
 
 
 def write_demand_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -172,9 +174,9 @@ def utc_day(ts: str):
 
 def page_fetch_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily fetch outcomes: failed, blocked, parsed and pages without a count."""
-    p = psrc.with_counts(psrc.distinct_pages(Tables(spark, tables_dir).result_pages))
-    failed = (F.col("http_status") != 200) | F.col("html").isNull()
-    blocked = ~failed & F.lower("html").contains(psrc.BLOCK_MARKER)
+    p = psrc.parsed_pages(Tables(spark, tables_dir).result_pages)
+    failed = F.col("failed")
+    blocked = ~failed & F.col("blocked")
     parsed = ~failed & ~blocked & F.col("job_count").isNotNull()
     return p.groupBy(utc_day("fetched_at").alias("day")).agg(
         F.count(F.lit(1)).alias("pages"),

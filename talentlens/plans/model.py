@@ -8,6 +8,7 @@ pooled; `embed_with_encoder` runs any batch encoder in Arrow batches instead.
 
 from __future__ import annotations
 
+import uuid
 from typing import Callable
 
 import numpy as np
@@ -26,6 +27,7 @@ from talentlens.plans.scoring import Scoring, tiers_of
 from talentlens.plans.titles import classify_titles_of
 from talentlens.schema import FEATURE_DIM, TEXT_EMBED_DIM, VECTOR_DIM
 from talentlens.sources import tables as io
+from talentlens.streaming.tables import VersionedTable
 
 SEED = 42
 TOKEN_PATTERN = r"[\p{L}\p{N}]+"
@@ -183,8 +185,13 @@ def model_path(t: Tables) -> str:
     return t.out("tier_model")
 
 
+def finished_models(t: Tables) -> VersionedTable:
+    """The folder of each completely saved model; one whose save was stopped is not listed."""
+    return VersionedTable(t.spark, f"{model_path(t)}/finished")
+
+
 def train_model(spark: SparkSession, tables_dir: str):
-    """Fit, save (overwriting), reload and check that predictions are identical.
+    """Fit, save, reload and check that predictions are identical.
 
     Returns (reloaded model, training frame, metrics frame).
     """
@@ -194,8 +201,9 @@ def train_model(spark: SparkSession, tables_dir: str):
     train = rows.where(F.col("part") == "train")
     test = rows.where(F.col("part") == "test")
     model = tier_pipeline().fit(train)
-    path = model_path(s.t)
-    model.write().overwrite().save(path)
+    path = f"{model_path(s.t)}/{uuid.uuid4().hex}"
+    model.save(path)
+    finished_models(s.t).add(spark.createDataFrame([(path,)], "path string"))
     loaded = PipelineModel.load(path)
     a = model.transform(test).select("id", "prediction")
     b = loaded.transform(test).select("id", F.col("prediction").alias("p2"))
@@ -219,11 +227,9 @@ def train_tier_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_or_train(spark: SparkSession, tables_dir: str) -> PipelineModel:
-    t = Tables(spark, tables_dir)
-    path = model_path(t)
-    if not io.path_exists(spark, path):
-        train_model(spark, tables_dir)
-    return PipelineModel.load(path)
+    """The newest model that was saved completely; trains one if there is none."""
+    saved = finished_models(Tables(spark, tables_dir)).current()
+    return PipelineModel.load(saved.first().path) if saved is not None else train_model(spark, tables_dir)[0]
 
 
 def predictions_of(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -256,9 +262,17 @@ def advise_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+ROWS_PER_WORD_PARTITION = 50_000
+
+
 def fit_word_vectors(df: DataFrame, tokens_col: str, dim: int = VECTOR_DIM, min_count: int = 1,
-                     seed: int = SEED, partitions: int = 1, max_iter: int = 1) -> DataFrame:
-    """Word2Vec over all rows (repeats included) as a (word, vector) table."""
+                     seed: int = SEED, partitions: int | None = None, max_iter: int = 1) -> DataFrame:
+    """Word2Vec over all rows (repeats included) as a (word, vector) table.
+
+    Partitions are trained in parallel and their vectors summed; by default there is one
+    for every ROWS_PER_WORD_PARTITION rows.
+    """
+    partitions = partitions or df.count() // ROWS_PER_WORD_PARTITION + 1
     w2v = Word2Vec(inputCol=tokens_col, outputCol="__v", vectorSize=dim, minCount=min_count, seed=seed,
                    numPartitions=partitions, maxIter=max_iter)
     model = w2v.fit(df.select(tokens_col))

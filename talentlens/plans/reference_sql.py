@@ -52,7 +52,8 @@ STORED = """
 stored AS (
   SELECT regexp_replace(regexp_replace(file_name, '^results_', ''), '\\.csv$', '') AS state,
          job AS category,
-         CASE WHEN TRY_CAST(replace(count, ',', '') AS DECIMAL(38, 6))
+         CASE WHEN NOT regexp_matches(count, '\\.[0-9]*[1-9][0-9]*\\s*$')
+               AND TRY_CAST(replace(count, ',', '') AS DECIMAL(38, 6))
                    = floor(TRY_CAST(replace(count, ',', '') AS DECIMAL(38, 6)))
               THEN TRY_CAST(replace(count, ',', '') AS DECIMAL(38, 6))::BIGINT END AS job_count
   FROM demand_counts

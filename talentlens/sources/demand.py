@@ -27,8 +27,10 @@ def parse_stored_count(text: Column) -> Column:
 
     '2,091' gives 2091 and '276.0' gives 276; fractions, junk, '' and blanks give NULL.
     """
-    d = F.regexp_replace(text, ",", "").try_cast("decimal(38,6)")
-    return F.when(d == F.floor(d), d.try_cast("bigint"))
+    bare = F.regexp_replace(text, ",", "")
+    d = bare.try_cast("decimal(38,6)")
+    fraction = bare.rlike(r"\.[0-9]*[1-9][0-9]*\s*$")  # the cast drops digits after the sixth
+    return F.when(~fraction & (d == F.floor(d)), d.try_cast("bigint"))
 
 
 def combine_results(stacked: DataFrame) -> DataFrame:

@@ -21,17 +21,24 @@ from talentlens.plans.submissions import submission_advice_of
 from talentlens.schema import PROFILE_SCHEMA, RESULT_PAGE_SCHEMA, SUBMISSION_SCHEMA
 from talentlens.sources import demand as dsrc
 from talentlens.sources import submissions as ssrc
+from talentlens.sources.tables import is_folder, table_path
 from talentlens.streaming.tables import BatchOutputs, ChangeLog, VersionedTable
 
 UPSERT_COLUMNS = ["id", "name", "city", "position", "followers", "fetched_at", "copies"]
 
 
-def file_stream(spark: SparkSession, folder: str, schema: T.StructType, glob: str | None = None,
+def file_stream(spark: SparkSession, folder: str, schema: T.StructType, glob: str = "*",
                 files_per_trigger: int = 1) -> DataFrame:
-    r = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-    if glob:
-        r = r.option("pathGlobFilter", glob)
-    return r.parquet(folder)
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+            .option("pathGlobFilter", glob).parquet(folder))
+
+
+def table_stream(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType) -> DataFrame:
+    """A stored table as a stream of its files, whether it is one file or a folder of them."""
+    path = table_path(tables_dir, name)
+    if is_folder(spark, path):
+        return file_stream(spark, path, schema)
+    return file_stream(spark, tables_dir, schema, f"{name}.parquet")
 
 
 def run_to_end(stream_df: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> None:
@@ -64,7 +71,7 @@ def stream_profile_upserts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest-copy profile table maintained from the profile fetches read as a stream."""
     t = Tables(spark, tables_dir)
     root = t.out("stream_profile_upserts")
-    log = profile_upserts(spark, file_stream(spark, t.dir, PROFILE_SCHEMA, "profiles.parquet"), root)
+    log = profile_upserts(spark, table_stream(spark, t.dir, "profiles", PROFILE_SCHEMA), root)
     return log.current().select(*UPSERT_COLUMNS)
 
 
@@ -98,7 +105,7 @@ def stream_result_page_counts(spark: SparkSession, tables_dir: str) -> DataFrame
     """Demand table filled from stored result pages read as a stream."""
     t = Tables(spark, tables_dir)
     root = t.out("stream_result_page_counts")
-    src = file_stream(spark, t.dir, RESULT_PAGE_SCHEMA, "result_pages.parquet")
+    src = table_stream(spark, t.dir, "result_pages", RESULT_PAGE_SCHEMA)
     return page_count_stream(spark, t, src, root)
 
 
@@ -114,38 +121,36 @@ QUARANTINE_SCHEMA = T.StructType([T.StructField("submission_id", T.LongType()),
                                   T.StructField("reason", T.StringType())])
 
 
-def submission_advice_stream(spark: SparkSession, t: Tables, source: DataFrame, root: str,
-                             late_limit: str = "7 days") -> DataFrame:
+def submission_advice_stream(spark: SparkSession, t: Tables, source: DataFrame, root: str) -> DataFrame:
     """Advice per submission from a stream of deliveries, each submission once.
 
-    Redeliveries are exact copies, so deduplicating on (submission_id, received_at) with
-    a watermark on the arrival time keeps the deduplication state bounded.
+    Redeliveries are exact copies and give equal advice, so repeats are dropped inside each
+    batch and again when the outputs are read. No state is kept and no row is too late.
     """
     advice = BatchOutputs(spark, f"{root}/advice")
     quarantine = BatchOutputs(spark, f"{root}/quarantine")
     demand = materialize(state_category_demand_of(dsrc.combine_results(t.demand_counts)), small=True)
-    deduped = (source.withWatermark("received_at", late_limit)
-               .dropDuplicates(["submission_id", "received_at"]))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        checked = ssrc.validated(batch).persist()
+        checked = ssrc.validated(batch.dropDuplicates(["submission_id"])).persist()
         quarantine.write(ssrc.quarantine_of(checked), batch_id)
         adv = submission_advice_of(ssrc.parse_valid(checked), t.categories, t.term_vectors, demand)
         advice.write(adv.select(*ADVICE_SCHEMA.fieldNames()), batch_id)
         checked.unpersist()
 
-    run_to_end(deduped, handle, f"{root}/_checkpoint")
-    return advice.read(ADVICE_SCHEMA)
+    run_to_end(source, handle, f"{root}/_checkpoint")
+    return advice.read(ADVICE_SCHEMA).dropDuplicates(["submission_id"])
 
 
 def stream_submission_advice(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Advice for each submitted edit, once per submission, from the intake stream."""
     t = Tables(spark, tables_dir)
     root = t.out("stream_submission_advice")
-    src = file_stream(spark, t.dir, SUBMISSION_SCHEMA, "submissions.parquet")
+    src = table_stream(spark, t.dir, "submissions", SUBMISSION_SCHEMA)
     return submission_advice_stream(spark, t, src, root)
 
 
 def quarantined_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return BatchOutputs(spark, f"{t.out('stream_submission_advice')}/quarantine").read(QUARANTINE_SCHEMA)
+    return BatchOutputs(spark, f"{t.out('stream_submission_advice')}/quarantine").read(
+        QUARANTINE_SCHEMA).dropDuplicates(["submission_id"])

@@ -56,6 +56,10 @@ class VersionedTable:
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(self.path(batch_id))
 
+    def add(self, df: DataFrame) -> None:
+        """Write `df` as the version after the newest finished one."""
+        self.write(df, max(self.versions(), default=-1) + 1)
+
     def current(self) -> DataFrame | None:
         v = self.versions()
         return self.spark.read.parquet(self.path(v[-1])) if v else None
