@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from talentlens.session import ensure_checkpoint_dir
@@ -121,6 +121,7 @@ def components(links: DataFrame) -> DataFrame:
 
 def _to_minimum(edges: DataFrame, moved: Column) -> DataFrame:
     """Links the neighbours v of each u that satisfy `moved`, and u itself, to the least of them all."""
-    least = edges.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m"))
-    met = edges.where(moved).join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    return met.unionByName(least.select("u", F.col("m").alias("v"))).where("u <> v")
+    least = F.least("u", F.min("v").over(Window.partitionBy("u")))
+    own = F.struct("u", F.col("m").alias("v"))
+    other = F.when(moved, F.struct(F.col("v").alias("u"), F.col("m").alias("v")))
+    return edges.withColumn("m", least).select(F.inline(F.array(own, F.coalesce(other, own)))).where("u <> v")
