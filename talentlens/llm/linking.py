@@ -55,15 +55,20 @@ class Forest:
             self.links.append((a, b))
 
 
-def spanning_links(rows: DataFrame, items: DataFrame, forest_of: Callable[[list], list[tuple[int, int]]]) -> DataFrame:
+def spanning_links(rows: DataFrame, items: DataFrame, forest_of: Callable[[list], list[tuple[int, int]]],
+                   pair_may_link: Column | None = None) -> DataFrame:
     """Links (a, b) that connect all ids which are similar and share a key.
 
     rows: key and id (both long); items: id and item (binary). forest_of gets the items of
     some ids of one key and returns a spanning forest of the similar ones, as pairs of
     positions. Only narrow rows are shuffled to find the keys that more than one id has.
+    pair_may_link, an aggregate over `rows`, says whether the rows of a key that exactly two
+    ids have can be similar. Most chance meetings are such pairs, and they end there.
     """
     # a merge join at every size: its large partitions can be split, and its cost follows the input
-    counts = rows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").hint("merge")
+    may_link = F.lit(True) if pair_may_link is None else pair_may_link
+    counts = (rows.groupBy("key").agg(F.count("*").alias("n"), may_link.alias("may_link"))
+              .where("n > 2 or n = 2 and may_link").select("key", "n").hint("merge"))
     blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
