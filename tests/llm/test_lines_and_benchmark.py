@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from talentlens.llm.decontamination import contaminated
-from talentlens.llm.line_dedup import dedup_lines, edit_distance
+from talentlens.llm.line_dedup import _simhashes, dedup_lines, edit_distance
 from talentlens.llm.packing import pack, tokenizer_file
 
 LINE = "the quick brown fox jumps over the lazy dog near the old river bank while rain falls on green hills and stones"
@@ -33,6 +33,16 @@ def test_edit_distance():
         assert min(edit_distance(a, b, most), most + 1) == min(want, most + 1)
 
 
+def test_simhash_takes_the_majority_of_each_bit():
+    sizes = [1, 2, 3, 254, 255, 256, 511, 2000]
+    starts = [0, *np.cumsum(sizes).tolist()]
+    # few distinct values, so that some bits are set in every word of a long line
+    hashes = np.random.default_rng(3).choice(np.array([2**64 - 1, 2**63 + 5, 12345678901234567], np.uint64), starts[-1])
+    for got, start, end in zip(_simhashes(hashes, starts).view(np.uint64).tolist(), starts, starts[1:]):
+        ones = [sum(int(h) >> bit & 1 for h in hashes[start:end]) for bit in range(64)]
+        assert got == sum(1 << bit for bit in range(64) if 2 * ones[bit] > end - start)
+
+
 def test_first_of_equal_lines_stays(table):
     rows = [(2, f"own text\n{LINE.upper()}", "b"), (1, f"{LINE}\nshort line\nshort line", "a"), (3, None, "c"), (4, "", "d"),
             (5, f"{LINE} 17\nx\n{LINE} 18", "e")]
