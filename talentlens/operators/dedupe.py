@@ -32,8 +32,3 @@ def latest_copies(df: DataFrame, key: str = "id", order: str = "fetched_at",
     if copies:
         cols.append(F.col(copies))
     return out.select(*cols)
-
-
-def distinct_by(df: DataFrame, key: str) -> DataFrame:
-    """One row per key for tables whose rows with equal keys are exact copies."""
-    return df.dropDuplicates([key])

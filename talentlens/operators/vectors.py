@@ -43,16 +43,6 @@ def term_table(term_vectors: DataFrame, space: str) -> DataFrame:
             .select("term", "vector").dropDuplicates(["term"]))
 
 
-def cosine(a, b) -> Column:
-    """Dot product over the product of L2 norms; NULL for a NULL or all-zero vector."""
-    a = F.col(a) if isinstance(a, str) else a
-    b = F.col(b) if isinstance(b, str) else b
-    dot = F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, x: acc + x)
-    na = F.sqrt(F.aggregate(a, F.lit(0.0), lambda acc, x: acc + x * x))
-    nb = F.sqrt(F.aggregate(b, F.lit(0.0), lambda acc, x: acc + x * x))
-    return F.when((na == 0) | (nb == 0), F.lit(None).cast("double")).otherwise(dot / (na * nb))
-
-
 def zeros(dim: int) -> Column:
     return F.array_repeat(F.lit(0.0), dim)
 

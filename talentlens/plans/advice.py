@@ -13,8 +13,8 @@ from talentlens.sources import tables as io
 
 
 def advice_of(df: DataFrame, tier_col: str) -> DataFrame:
-    """id, name, url, score_rank, score_message, suggestions from profile rows with a tier."""
-    return df.withColumn("suggestions", P.suggestions()).select(
+    """id, name, url, score_rank, score_message, suggestions from rows with a tier and suggestions."""
+    return df.select(
         "id", "name", "url",
         P.advice_rank(tier_col, "suggestions").cast("int").alias("score_rank"),
         P.rank_message(P.advice_rank(tier_col, "suggestions")).alias("score_message"),
@@ -25,14 +25,15 @@ def advise_by_score_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Advice table from score tiers for every scored profile, written to the shared folder."""
     t = Tables(spark, tables_dir)
     path = t.out("advice_by_tier")
-    io.write_table(advice_of(tiers_of(scored_profiles(spark, tables_dir)), "tier"), path)
+    scored = scored_profiles(spark, tables_dir, "name", "url", P.suggestions().alias("suggestions"))
+    io.write_table(advice_of(tiers_of(scored), "tier"), path)
     return spark.read.parquet(path)
 
 
 def suggestion_frequency_by_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each improvement code applies within each score tier (zero-filled)."""
-    df = tiers_of(scored_profiles(spark, tables_dir)).where(F.col("tier").isNotNull()).withColumn(
-        "suggestions", P.suggestions())
+    scored = scored_profiles(spark, tables_dir, P.suggestions().alias("suggestions"))
+    df = tiers_of(scored).where(F.col("tier").isNotNull())
     per_tier = df.groupBy("tier").agg(
         F.count(F.lit(1)).alias("__n"),
         *[F.sum(F.array_contains("suggestions", c).cast("long")).alias(c) for c in SUGGESTION_CODES])

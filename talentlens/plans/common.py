@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from talentlens.functions.profile import normalized_title
 from talentlens.operators.dedupe import latest_copies
-from talentlens.operators.vectors import materialize
 from talentlens.sources import tables as io
 from talentlens.session import output_path
 
@@ -40,8 +39,10 @@ class Tables:
 
     @cached_property
     def latest(self) -> DataFrame:
-        """Latest copy of every profile, with the number of fetches in `copies`."""
-        return materialize(latest_copies(self.profiles, "id", "fetched_at", "copies"))
+        """Latest copy of every profile, all columns, with the number of fetches in `copies`.
+
+        Jobs that need only some fields take `latest_of`, which shuffles no others."""
+        return latest_copies(self.profiles, "id", "fetched_at", "copies")
 
     def latest_of(self, *cols) -> DataFrame:
         """(id, cols...) of the latest copy of every profile, computing only the given

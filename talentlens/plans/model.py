@@ -16,16 +16,17 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.feature import HashingTF, RegexTokenizer, StandardScaler, StopWordsRemover, Word2Vec
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from talentlens.functions import profile as P
+from talentlens.operators.vectors import materialize
 from talentlens.plans.common import Tables
-from talentlens.plans.profiles import count_features_of, profile_text_of
 from talentlens.plans.scoring import Scoring, tiers_of
 from talentlens.plans.titles import classify_titles_of
 from talentlens.schema import FEATURE_DIM, TEXT_EMBED_DIM, VECTOR_DIM
+from talentlens.session import scratch_path
 from talentlens.sources import tables as io
 from talentlens.streaming.tables import VersionedTable
 
@@ -45,7 +46,7 @@ def clean_tokens(df: DataFrame, text_col: str = "text", out_col: str = "tokens",
 
 def clean_bio_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of each profile's descriptive text with common stop words removed."""
-    return clean_tokens(profile_text_of(Tables(spark, tables_dir).latest)).select("id", "tokens")
+    return clean_tokens(Tables(spark, tables_dir).latest_of(P.profile_text().alias("text"))).select("id", "tokens")
 
 
 def hashed_embedding(df: DataFrame, tokens_col: str = "tokens", dim: int = TEXT_EMBED_DIM,
@@ -76,33 +77,39 @@ def embed_with_encoder(df: DataFrame, text_col: str, encoder_factory: Callable[[
     return df.mapInPandas(run, schema)
 
 
-def text_embeddings(latest: DataFrame, encoder_factory=None) -> DataFrame:
-    text = profile_text_of(latest)
+def embedded(rows: DataFrame, encoder_factory=None) -> DataFrame:
+    """`rows` with `embedding`, the vector of their `text`."""
     if encoder_factory is not None:
-        return embed_with_encoder(text, "text", encoder_factory).select("id", "embedding")
-    return hashed_embedding(clean_tokens(text)).select("id", "embedding")
+        return embed_with_encoder(rows, "text", encoder_factory)
+    return hashed_embedding(clean_tokens(rows)).drop("tokens")
 
 
 def embed_profile_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """128-value embedding of each profile's descriptive text."""
-    return text_embeddings(Tables(spark, tables_dir).latest)
+    return embedded(Tables(spark, tables_dir).latest_of(P.profile_text().alias("text"))).select("id", "embedding")
 
 
-def features_of(scored: DataFrame, latest: DataFrame, encoder_factory=None) -> DataFrame:
-    """(id, features, score): embedding then the five counts, unscaled."""
-    counts = count_features_of(latest)
-    emb = text_embeddings(latest, encoder_factory)
-    nums = F.array(*[F.col(c).cast("double") for c in
-                     ["education_count", "experience_count", "language_count", "followers", "recommendations"]])
-    return (scored.select("id", "score").join(emb, "id").join(counts, "id")
-            .select("id", F.concat("embedding", nums).alias("features"), "score"))
+def feature_counts() -> Column:
+    """The five counts of a profile row as one array of doubles."""
+    return F.array(*[c.cast("double") for c in P.count_features()]).alias("counts")
+
+
+def with_features(rows: DataFrame, encoder_factory=None) -> DataFrame:
+    """`rows` with `features` in place of `text` and `counts`: embedding, then the unscaled counts."""
+    return embedded(rows, encoder_factory).withColumn("features", F.concat("embedding", "counts")).drop(
+        "text", "counts", "embedding")
+
+
+def featured(s: Scoring) -> DataFrame:
+    """Every scored profile with its features, from one pass over the profiles."""
+    return with_features(s.scored(P.profile_text().alias("text"), feature_counts()))
 
 
 def build_profile_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature table of every scored profile, written to the shared folder."""
     s = Scoring(spark, tables_dir)
     path = s.t.out("profile_features")
-    io.write_table(features_of(s.scored, s.t.latest), path)
+    io.write_table(featured(s).select("id", "features", "score"), path)
     return spark.read.parquet(path)
 
 
@@ -113,13 +120,10 @@ def split_of(df: DataFrame, weights=(0.7, 0.3), seed: int = SEED) -> DataFrame:
     return df.withColumn("part", F.when(u < cut, F.lit("train")).otherwise(F.lit("test")))
 
 
-def labelled(s: Scoring) -> DataFrame:
-    return tiers_of(s.scored).where(F.col("tier").isNotNull()).select("id", "tier")
-
-
 def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reproducible 70/30 split of the profiles that have a tier."""
-    return split_of(labelled(Scoring(spark, tables_dir))).select("id", "tier", "part")
+    labelled = tiers_of(Scoring(spark, tables_dir).scored()).where(F.col("tier").isNotNull())
+    return split_of(labelled).select("id", "tier", "part")
 
 
 def model_input(features, log_counts: bool = True):
@@ -133,8 +137,7 @@ def model_input(features, log_counts: bool = True):
 
 def training_rows(s: Scoring, log_counts: bool = True) -> DataFrame:
     """(id, label, input vector, part) with NULL labels and wrong-length features dropped."""
-    feats = features_of(s.scored, s.t.latest)
-    rows = split_of(labelled(s)).join(feats, "id")
+    rows = split_of(tiers_of(featured(s)))
     rows = rows.where(F.col("tier").isNotNull() & (F.array_size("features") == FEATURE_DIM))
     return rows.select("id", F.col("tier").cast("double").alias("label"),
                        model_input("features", log_counts).alias("fv"), "part")
@@ -171,16 +174,10 @@ def metrics_of(preds: DataFrame, label: str = "label", prediction: str = "predic
                  (F.sum(F.col("f1") * F.col("support")) / F.sum("support")).alias("weighted_f1"))
 
 
+#: Each optimizer iteration is one job over all training rows, so its tasks should not be tiny.
 ROWS_PER_TRAINING_PARTITION = 200_000
 
 
-def training_partitions(spark: SparkSession, rows: DataFrame) -> int:
-    """Partitions for the training rows: each optimizer iteration is one job over them, so
-    small inputs use few partitions and large ones up to the cluster's parallelism."""
-    n = rows.count()
-    return max(1, min(spark.sparkContext.defaultParallelism, -(-n // ROWS_PER_TRAINING_PARTITION)))
-
-
 def model_path(t: Tables) -> str:
     return t.out("tier_model")
 
@@ -193,11 +190,13 @@ def finished_models(t: Tables) -> VersionedTable:
 def train_model(spark: SparkSession, tables_dir: str):
     """Fit, save, reload and check that predictions are identical.
 
-    Returns (reloaded model, training frame, metrics frame).
+    Returns (reloaded model, metrics frame).
     """
     s = Scoring(spark, tables_dir)
-    rows = training_rows(s)
-    rows = rows.repartition(training_partitions(spark, rows)).persist()
+    path = scratch_path(spark, "training_rows")
+    training_rows(s).write.parquet(path)
+    rows = spark.read.parquet(path)
+    rows = rows.repartition(rows.count() // ROWS_PER_TRAINING_PARTITION + 1).persist()
     train = rows.where(F.col("part") == "train")
     test = rows.where(F.col("part") == "test")
     model = tier_pipeline().fit(train)
@@ -212,7 +211,9 @@ def train_model(spark: SparkSession, tables_dir: str):
     metrics = metrics_of(loaded.transform(test))
     counts = rows.groupBy().agg(F.sum((F.col("part") == "train").cast("long")).alias("train_rows"),
                                 F.sum((F.col("part") == "test").cast("long")).alias("test_rows"))
-    return loaded, rows, _one_row(counts, metrics)
+    report = materialize(_one_row(counts, metrics), small=True)
+    rows.unpersist()
+    return loaded, report
 
 
 def _one_row(a: DataFrame, b: DataFrame) -> DataFrame:
@@ -222,7 +223,7 @@ def _one_row(a: DataFrame, b: DataFrame) -> DataFrame:
 
 def train_tier_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train the tier classifier; report train and test rows, accuracy and weighted F1."""
-    _, _, out = train_model(spark, tables_dir)
+    _, out = train_model(spark, tables_dir)
     return out.select("train_rows", "test_rows", "accuracy", "weighted_f1")
 
 
@@ -232,6 +233,13 @@ def load_or_train(spark: SparkSession, tables_dir: str) -> PipelineModel:
     return PipelineModel.load(saved.first().path) if saved is not None else train_model(spark, tables_dir)[0]
 
 
+def with_tier(rows: DataFrame, model: PipelineModel, about: str, name: str) -> DataFrame:
+    """`rows` (position, counts, ...) with `name`, the tier predicted with column `about` as the bio."""
+    texts = rows.withColumn("text", P.profile_text(about))
+    ready = embedded(texts).withColumn("fv", model_input(F.concat("embedding", "counts")))
+    return model.transform(ready).select(*rows.columns, F.col("prediction").cast("int").alias(name))
+
+
 def predictions_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = load_or_train(spark, tables_dir)
     test = training_rows(Scoring(spark, tables_dir)).where(F.col("part") == "test")
@@ -253,7 +261,7 @@ def advise_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Advice table from predicted tiers of held-out profiles, written to the shared folder."""
     t = Tables(spark, tables_dir)
     preds = predictions_of(spark, tables_dir)
-    df = preds.join(t.latest, "id").withColumn("suggestions", P.suggestions())
+    df = preds.join(t.latest_of("name", "url", P.suggestions().alias("suggestions")), "id")
     rank = P.advice_rank("prediction", "suggestions")
     out = df.select("id", "name", "url", "prediction", rank.cast("int").alias("score_rank"),
                     P.rank_message(rank).alias("score_message"), "suggestions")
@@ -294,7 +302,7 @@ def fit_title_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fit_education_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word vectors learned from the education text of every profile."""
     t = Tables(spark, tables_dir)
-    rows = t.latest.select(P.title_tokens(F.lower(P.education_text())).alias("tokens"))
+    rows = t.latest_of(P.title_tokens(F.lower(P.education_text())).alias("tokens"))
     return fit_word_vectors(rows, "tokens")
 
 

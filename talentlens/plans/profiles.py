@@ -25,26 +25,12 @@ def ingest_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def with_title(df: DataFrame) -> DataFrame:
-    return df.withColumn("title", P.normalized_title())
-
-
-def current_jobs_of(latest: DataFrame) -> DataFrame:
-    return latest.select("id", "name", "city", "position",
-                         P.company_name().alias("company"), P.first_job_title().alias("job_title"))
-
-
 def current_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Company name and first job title beside each profile's identity columns."""
     return Tables(spark, tables_dir).latest_of(
         "name", "city", "position", P.company_name().alias("company"), P.first_job_title().alias("job_title"))
 
 
-def normalized_titles_of(latest: DataFrame) -> DataFrame:
-    return latest.select("id", P.normalized_title().alias("title")).withColumn(
-        "title_for_matching", P.title_for_matching("title"))
-
-
 def normalize_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One lower-cased job title per profile: first experience title, else position."""
     return Tables(spark, tables_dir).titles.withColumn("title_for_matching", P.title_for_matching("title"))
@@ -59,10 +45,6 @@ def profile_states(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("id", "city", "state", F.coalesce("__known", F.lit(False)).alias("known_state")))
 
 
-def profile_text_of(latest: DataFrame) -> DataFrame:
-    return latest.select("id", P.profile_text().alias("text"))
-
-
 def profile_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text that describes a profile for embedding: bio and position joined."""
     return Tables(spark, tables_dir).latest_of(P.profile_text().alias("text"))
@@ -73,10 +55,6 @@ def education_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Tables(spark, tables_dir).latest_of(P.education_text().alias("education_text"))
 
 
-def count_features_of(latest: DataFrame) -> DataFrame:
-    return latest.select("id", *P.count_features())
-
-
 def profile_count_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Education, experience and language counts beside followers and recommendations."""
     return Tables(spark, tables_dir).latest_of(*P.count_features())
@@ -101,10 +79,6 @@ def seniority_index(spark: SparkSession, tables_dir: str) -> DataFrame:
         "position", F.array(F.struct(P.first_job_title().alias("title"))).alias("experience")))
 
 
-def suggestions_of(latest: DataFrame) -> DataFrame:
-    return latest.select("id", P.suggestions().alias("suggestions"))
-
-
 def profile_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Improvement codes that apply to each profile, in fixed order."""
     return Tables(spark, tables_dir).latest_of(P.suggestions().alias("suggestions"))
@@ -158,26 +132,19 @@ def profile_data_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def profile_duplicates_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profiles fetched more than once: copies, distinct copies, fetch span, follower change.
 
-    Rows are first reduced to distinct (id, row) so a heavily refetched profile shrinks
-    map-side before the per-id aggregate.
+    Rows are compared by a digest of all their columns, so only that and two numbers are
+    shuffled, and a heavily refetched profile shrinks before the shuffle.
     """
-    t = Tables(spark, tables_dir)
-    cols = t.profiles.columns
-    rows = t.profiles.select(
-        "id", "fetched_at", "followers",
-        F.struct(*[F.col(c) for c in cols]).alias("row"),
-    )
-    per_row = rows.groupBy("id", "row").agg(
-        F.count(F.lit(1)).alias("n"), F.first("fetched_at").alias("fetched_at"),
-        F.first("followers").alias("followers"))
+    prof = Tables(spark, tables_dir).profiles
+    others = F.struct(*[c for c in prof.columns if c != "fetched_at"])
+    digest = F.sha2(F.to_json(others, {"ignoreNullFields": "false"}), 256)
+    per_row = prof.select("id", "fetched_at", "followers", digest.alias("digest")).groupBy(
+        "id", "fetched_at", "followers", "digest").agg(F.count(F.lit(1)).alias("n"))
+    known = F.count("followers")
     return (per_row.groupBy("id").agg(
-        F.sum("n").alias("copies"),
-        F.count(F.lit(1)).alias("distinct_copies"),
+        F.sum("n").cast("bigint").alias("copies"),
+        F.count(F.lit(1)).cast("bigint").alias("distinct_copies"),
         F.min("fetched_at").alias("first_fetched_at"),
         F.max("fetched_at").alias("last_fetched_at"),
-        (F.count_distinct("followers") + F.max(F.col("followers").isNull().cast("int")))
-        .alias("__nf"),
-    ).where(F.col("copies") > 1).select(
-        "id", F.col("copies").cast("bigint").alias("copies"),
-        F.col("distinct_copies").cast("bigint").alias("distinct_copies"),
-        "first_fetched_at", "last_fetched_at", (F.col("__nf") > 1).alias("changed_followers")))
+        ((known > 0) & ((known < F.count(F.lit(1))) | (F.min("followers") < F.max("followers")))).alias("changed_followers"),
+    ).where(F.col("copies") > 1))

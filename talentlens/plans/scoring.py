@@ -10,7 +10,7 @@ states x categories, broadcast after a check).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from talentlens.functions import profile as P
@@ -18,7 +18,7 @@ from talentlens.operators.ranking import global_rank
 from talentlens.operators.vectors import broadcast_if_small, materialize
 from talentlens.plans.common import Tables
 from talentlens.plans.demand import build_demand_table, state_category_demand_of
-from talentlens.plans.titles import classify_titles_of, titles_of
+from talentlens.plans.titles import classify_titles_of
 from talentlens.schema import FALLBACK_CATEGORY, PROFILE_FIELD_NAMES, STRONG_TIERS, TIER_NAMES
 from talentlens.sources import demand as dsrc
 from talentlens.sources import tables as io
@@ -27,59 +27,61 @@ SCORE_COLUMNS = ["id", "name", "city", "position", "followers", "category", "sta
                  "seniority", "filled_pct", "score"]
 
 
+def score_parts() -> list[Column]:
+    """What a score needs of a profile row beside its followers, in a few short columns."""
+    return [P.normalized_title().alias("title"), P.state_of().alias("state"),
+            P.seniority(P.keyword_hits("position"), P.keyword_hits(P.first_job_title())).alias("seniority"),
+            P.filled_pct().alias("filled_pct")]
+
+
 def score_frame(profiles: DataFrame, title_map: DataFrame, demand: DataFrame,
                 keep_unlocated: bool = False) -> DataFrame:
-    """Add title, category, state, demand, seniority, filled_pct and score to profile rows.
+    """Add category, demand and score to rows with followers and the columns of `score_parts`.
 
     Rows with no state are dropped unless `keep_unlocated`, in which case their demand
     is 1. Other columns pass through unchanged.
     """
-    df = profiles.withColumn("title", P.normalized_title()).withColumn("state", P.state_of())
-    if not keep_unlocated:
-        df = df.where(F.col("state").isNotNull())
+    df = profiles if keep_unlocated else profiles.where(F.col("state").isNotNull())
     tm = broadcast_if_small(title_map.select("title", F.col("category").alias("__cat")))
     dm = broadcast_if_small(demand.select("state", "category", F.col("demand").alias("__demand")))
     df = df.join(tm, "title", "left").withColumn("category", F.coalesce("__cat", F.lit(FALLBACK_CATEGORY)))
     df = df.join(dm, ["state", "category"], "left").withColumn(
         "demand", F.coalesce("__demand", F.lit(1.0)))
-    seniority = P.seniority(P.keyword_hits("position"), P.keyword_hits(P.first_job_title()))
-    df = df.withColumn("seniority", seniority).withColumn("filled_pct", P.filled_pct())
     return df.withColumn("score", P.composite_score("followers", "seniority", "demand", "filled_pct")).drop(
         "__cat", "__demand")
 
 
 class Scoring:
-    """The scored latest profiles of one table folder, with the title map and demand used."""
+    """Scores the profiles of one table folder with one title map and demand table."""
 
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.t = Tables(spark, tables_dir)
         self.title_map = materialize(
-            classify_titles_of(titles_of(self.t.latest), self.t.categories, self.t.term_vectors), small=True)
+            classify_titles_of(self.t.titles, self.t.categories, self.t.term_vectors), small=True)
         self.demand = materialize(
             state_category_demand_of(dsrc.combine_results(self.t.demand_counts)), small=True)
-        self._scored = None
 
     def score(self, profiles: DataFrame, keep_unlocated: bool = False) -> DataFrame:
         return score_frame(profiles, self.title_map, self.demand, keep_unlocated)
 
-    @property
-    def scored(self) -> DataFrame:
-        """Scored latest copies, computed once per Scoring and reused by later steps."""
-        if self._scored is None:
-            self._scored = materialize(self.score(self.t.latest))
-        return self._scored
+    def scored(self, *columns: str | Column) -> DataFrame:
+        """Scored latest copies with the given further columns.
 
+        `columns` are names or expressions over the stored profile fields. They are computed
+        in the scan, so only they and the parts of the score are shuffled."""
+        return self.score(self.t.latest_of("followers", *score_parts(), *columns))
 
-def scored_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Scoring(spark, tables_dir).scored
+
+def scored_profiles(spark: SparkSession, tables_dir: str, *columns: str | Column) -> DataFrame:
+    return Scoring(spark, tables_dir).scored(*columns)
 
 
 def score_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every located profile and write the scored table (all profile columns plus
     the score and its parts) to the shared folder."""
-    t = Tables(spark, tables_dir)
-    path = t.out("scored_profiles")
-    full = Scoring(spark, tables_dir).scored
+    s = Scoring(spark, tables_dir)
+    path = s.t.out("scored_profiles")
+    full = s.score(s.t.latest.select("*", *score_parts()))
     keep = ["id"] + PROFILE_FIELD_NAMES + ["fetched_at", "copies", "title", "category", "state",
                                            "demand", "seniority", "filled_pct", "score"]
     io.write_table(full.select(*keep), path)
@@ -97,7 +99,7 @@ def profile_score_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def profile_leaderboard(spark: SparkSession, tables_dir: str, k: int | None = None) -> DataFrame:
     """Scored profiles from the highest score down, with the parts of each score."""
-    df = scored_profiles(spark, tables_dir).where(F.col("score").isNotNull() & ~F.isnan("score")).select(
+    df = scored_profiles(spark, tables_dir, "name").where(F.col("score").isNotNull() & ~F.isnan("score")).select(
         "id", "name", "state", "category", "demand", "filled_pct", "score")
     order = [F.col("score").desc(), F.col("id").asc()]
     if k is not None:
@@ -134,7 +136,7 @@ def strong_profiles_of(scored: DataFrame) -> DataFrame:
 
 def strong_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profiles in the top two tiers (score at least 15)."""
-    return strong_profiles_of(scored_profiles(spark, tables_dir)).select(
+    return strong_profiles_of(scored_profiles(spark, tables_dir, "name")).select(
         "id", "name", "category", "state", "score", "tier")
 
 
@@ -163,7 +165,7 @@ def category_mix_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def company_strength(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current employers ranked by their strong profiles."""
-    df = tiers_of(scored_profiles(spark, tables_dir)).withColumn("company", P.company_name())
+    df = tiers_of(scored_profiles(spark, tables_dir, P.company_name().alias("company")))
     valid = F.col("score").isNotNull() & ~F.isnan("score")
     agg = df.where(F.col("company").isNotNull()).groupBy("company").agg(
         F.count(F.lit(1)).alias("profiles"),
@@ -176,18 +178,18 @@ def company_strength(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_drift_between_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score of the first and the latest copy of profiles fetched at two or more times.
 
-    One aggregate per id picks both copies; they are stacked, scored with the same title
-    map and demand as the latest copies, and folded back per id.
+    One aggregate per id picks both copies, from the parts of the score alone; they are
+    stacked, scored with the same title map and demand as the latest copies, and folded
+    back per id.
     """
     s = Scoring(spark, tables_dir)
-    prof = s.t.profiles
+    prof = s.t.profiles.select("id", "fetched_at", "followers", *score_parts())
     others = [c for c in prof.columns if c != "id"]
     micros = F.unix_micros("fetched_at")
     per_id = prof.groupBy("id").agg(
-        F.count_distinct("fetched_at").alias("__times"),
         F.min(F.struct(micros.alias("__k"), *[F.col(c) for c in others])).alias("first"),
         F.min(F.struct((-micros).alias("__k"), *[F.col(c) for c in others])).alias("last"),
-    ).where(F.col("__times") >= 2)
+    ).where(F.col("first.fetched_at") < F.col("last.fetched_at"))
     stacked = per_id.select("id", F.explode(F.array(
         F.struct(F.lit("first").alias("which"), F.col("first").alias("r")),
         F.struct(F.lit("last").alias("which"), F.col("last").alias("r")))).alias("x")).select(

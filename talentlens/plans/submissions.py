@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from talentlens.functions import profile as P
 from talentlens.plans.common import Tables
 from talentlens.plans.demand import state_category_demand_of
-from talentlens.plans.scoring import score_frame, tiers_of
+from talentlens.plans.scoring import score_frame, score_parts, tiers_of
 from talentlens.plans.titles import classify_titles_of, titles_of
 from talentlens.schema import PROFILE_FIELD_NAMES
 from talentlens.sources import demand as dsrc
@@ -62,8 +62,9 @@ def submission_advice_of(conformed: DataFrame, categories: DataFrame, term_vecto
     submission_id; submissions with no state are dropped."""
     as_profiles = conformed.withColumn("id", F.col("submission_id"))
     title_map = classify_titles_of(titles_of(as_profiles), categories, term_vectors)
-    scored = tiers_of(score_frame(as_profiles, title_map, demand)).withColumn(
-        "suggestions", P.suggestions())
+    parts = as_profiles.select("submission_id", "profile_id", "followers", *score_parts(),
+                               P.suggestions().alias("suggestions"))
+    scored = tiers_of(score_frame(parts, title_map, demand))
     return scored.select(
         "submission_id", "profile_id", "score", "tier",
         P.advice_rank("tier", "suggestions").cast("int").alias("score_rank"), "suggestions")

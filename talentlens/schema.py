@@ -114,6 +114,18 @@ SUGGESTION_CODES = [
 ]
 LOW_FOLLOWERS = 20
 
+# What each improvement code tells a member.
+SUGGESTION_SENTENCES = {
+    "no_education": "Add your education: degree, field and school.",
+    "no_company": "Name the company you work for.",
+    "no_languages": "List the languages you speak.",
+    "no_posts": "Write a post about your work.",
+    "no_recommendations": "Ask a colleague for a recommendation.",
+    "no_position": "State your current position.",
+    "low_followers": "Connect with more people to gain followers.",
+    "no_experience": "Describe the jobs you have held.",
+}
+
 # One message per advice rank; any other rank gets UNKNOWN_MESSAGE.
 RANK_MESSAGES = {
     100: "Excellent profile: nothing left to improve.",

@@ -138,7 +138,8 @@ def test_prompts_print_null_as_empty(spark):
         "experience array<struct<title:string,company:string,description:string>>")
     matches = spark.createDataFrame([(1, 2, 0.5, "Bio two."), (2, 1, 0.5, None)],
                                     "id bigint, exemplar_id bigint, similarity double, exemplar_about string")
-    rows = matching.prompts_of(matches, latest).collect()
+    people = latest.select("id", "name", "city", *matching.match_keys())
+    rows = matching.prompts_of(matches, people).collect()
     assert [r.id for r in rows] == [1]
     assert "null" not in rows[0].prompt and "None" not in rows[0].prompt and "Bio two." in rows[0].prompt
 
