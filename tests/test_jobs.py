@@ -126,6 +126,9 @@ def test_match_exemplars_equals_brute_force(spark, sf0001):
         assert got == brute
     approx = {r.id: r for r in matching.approx_match_exemplars(spark, sf0001).collect()}
     assert set(approx) == set(brute)
+    best = {r.id: r.similarity for r in m.matches().collect()}
+    assert all((r.similarity is None) == (best[r.id] is None) for r in approx.values())
+    assert all(r.similarity >= best[r.id] - 0.0101 for r in approx.values() if r.similarity is not None)
     assert all(r.exemplar_id != r.id for r in approx.values())
 
 
