@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from talentlens.llm.decontamination import contaminated
-from talentlens.llm.line_dedup import _simhashes, dedup_lines, edit_distance
+from talentlens.llm.line_dedup import dedup_lines, edit_distance
 from talentlens.llm.packing import pack, tokenizer_file
 
 LINE = "the quick brown fox jumps over the lazy dog near the old river bank while rain falls on green hills and stones"
@@ -33,14 +33,21 @@ def test_edit_distance():
         assert min(edit_distance(a, b, most), most + 1) == min(want, most + 1)
 
 
-def test_simhash_takes_the_majority_of_each_bit():
-    sizes = [1, 2, 3, 254, 255, 256, 511, 2000]
-    starts = [0, *np.cumsum(sizes).tolist()]
-    # few distinct values, so that some bits are set in every word of a long line
-    hashes = np.random.default_rng(3).choice(np.array([2**64 - 1, 2**63 + 5, 12345678901234567], np.uint64), starts[-1])
-    for got, start, end in zip(_simhashes(hashes, starts).view(np.uint64).tolist(), starts, starts[1:]):
-        ones = [sum(int(h) >> bit & 1 for h in hashes[start:end]) for bit in range(64)]
-        assert got == sum(1 << bit for bit in range(64) if 2 * ones[bit] > end - start)
+def test_edited_lines_are_found_as_by_brute_force(table):
+    # made-up words and lines; every second line is an edited copy of the one before
+    draw = random.Random(5)
+    words = ["".join(draw.choice("abcdefghiklmnoprstuvw") for _ in range(draw.randrange(2, 10))) for _ in range(3000)]
+    lines = []
+    for n in range(300):
+        line = [draw.choice(words) for _ in range(draw.randrange(6, 60))]
+        edited = line[:]
+        for i in draw.sample(range(len(line)), max(1, len(line) * (n % 3 + 1) // 20)):
+            edited[i] = draw.choice(words)
+        lines += [" ".join(line), " ".join(edited)]
+    similar = {i + 1 for i in range(0, len(lines), 2)
+               if plain_distance(lines[i], lines[i + 1]) <= 0.2 * max(len(lines[i]), len(lines[i + 1]))}
+    removed = {r.doc_id for r in dedup_lines(table(list(enumerate(lines)), "doc_id long, text string")).where("n_removed > 0").collect()}
+    assert len(similar) > 200 and removed <= similar and len(removed) >= 0.97 * len(similar)
 
 
 def test_first_of_equal_lines_stays(table):
