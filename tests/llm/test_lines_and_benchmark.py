@@ -54,11 +54,19 @@ def test_first_of_equal_lines_stays(table):
     rows = [(2, f"own text\n{LINE.upper()}", "b"), (1, f"{LINE}\nshort line\nshort line", "a"), (3, None, "c"), (4, "", "d"),
             (5, f"{LINE} 17\nx\n{LINE} 18", "e")]
     got = {r.doc_id: (r.text, r.n_removed, r.line) for r in dedup_lines(table(rows, "doc_id long, text string, line string")).collect()}
-    assert got[1] == (f"{LINE}\nshort line\nshort line", 0, "a")
+    assert got[1] == (f"{LINE}\nshort line", 1, "a")
     assert got[2] == ("own text", 1, "b") and got[3] == (None, 0, "c") and got[4] == ("", 0, "d")
     assert got[5][0] in (f"{LINE} 17\nx", "x")
 
 
+def test_short_lines_go_only_as_exact_copies(table):
+    # the long line is made up, in a script without spaces
+    long = "今天下午我们在河边的旧图书馆里读了一本关于山和雨的书"
+    rows = [(1, f"Chapter 1\n\nNotes\n{long}。"), (2, f"Chapter 2\n\n Notes \nnotes\n{long}！"), (3, "Chapter 1\n\n12\n15\n12")]
+    got = {r.doc_id: (r.text, r.n_removed) for r in dedup_lines(table(rows, "doc_id long, text string")).collect()}
+    assert got == {1: (rows[0][1], 0), 2: ("Chapter 2\n\nnotes", 2), 3: ("\n12\n15", 2)}
+
+
 def test_reordered_passage_is_found(table):
     words = [f"w{i}" for i in range(40)]
     moved = " ".join(["before", *words[20:], "between", *words[:20], "after"])
