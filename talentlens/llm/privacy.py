@@ -1,13 +1,15 @@
-"""Personal data in documents, and the terms near it that give it away.
+"""Personal data in documents, and the terms that give it away.
 
-Addresses and numbers are found by their form. Each is a protected entity, and the words
-around it are candidate terms. How much a term t reveals about an entity e is their pointwise
-mutual information over all documents, as a share of the information in e itself:
+Addresses and numbers are found by their form. Each is a protected entity, and all words of
+its documents are candidate terms. How much a term t reveals about an entity e is their
+pointwise mutual information over all N documents, as a share of the information in e:
 
-    log(N * n(e, t) / (n(e) * n(t))) / log(N / n(e))
+    log(p(e | t) / p(e)) / log(1 / p(e))        p(e) = n(e) / N
 
-It is 1 if the term occurs only with the entity, and 0 if the two are independent. Terms from
-GENERALISE on are replaced by a general word, and those from REMOVE on are taken out.
+It is 1 if the term occurs only with the entity, and 0 if the two are independent. Most
+entities occur once or twice, so p(e | t) is smoothed: PRIOR more documents with the term are
+assumed, in which it meets the entity by chance only. Terms from GENERALISE on are replaced
+by a general word wherever they occur, and those from REMOVE on are taken out.
 """
 
 from __future__ import annotations
@@ -21,18 +23,17 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentlens.llm.linking import small_side
 from talentlens.llm.words import BareWordHashes, words_of
 from talentlens.session import scratch_path
 
 KINDS = ("email", "ip", "card", "phone", "term")
 GENERALISE, REMOVE = 0.8, 0.95
-#: Words on each side of an entity that may reveal it, and the characters searched for them.
-NEAR_WORDS, NEAR_CHARACTERS = 5, 200
-#: Different surroundings in which a term must meet an entity; fewer are no evidence.
-SUPPORT = 3
-#: Terms whose documents are counted in one pass over the texts (8 bytes each).
+#: Documents in which each term is assumed to occur independently, besides those counted.
+PRIOR = 1
+#: Revealing terms that are looked up in one pass over the texts (16 bytes each).
 PASS_TERMS = 4_000_000
+#: Terms counted in a task before their counts are passed on.
+COUNTED_TERMS = 2_000_000
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -87,84 +88,123 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted((a, kind, b) for kind, find in enumerate((emails, addresses, cards, phones)) for a, b in find(text))
 
 
-def _near(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
-    """Spans of the words next to a span, without punctuation at their ends."""
-    left = [m.span() for m in _WORD.finditer(text, max(0, start - NEAR_CHARACTERS), start)]
-    if start > NEAR_CHARACTERS:
-        left = left[1:]  # may be cut
-    right = [m.span() for m in _WORD.finditer(text, end, end + NEAR_CHARACTERS)]
-    if end + NEAR_CHARACTERS < len(text):
-        right = right[:-1]
-    for a, b in left[-NEAR_WORDS:] + right[:NEAR_WORDS]:
-        word = text[a:b]
-        a, b = a + len(word) - len(word.lstrip(_EDGE)), b - len(word) + len(word.rstrip(_EDGE))
-        if b - a > 2:
-            yield a, b
+def _terms(text: str, spans: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int]]:
+    """(number of the word, start, end) of words outside `spans`, without punctuation at their ends."""
+    covered = bytearray(len(text))
+    for a, _, b in spans:
+        covered[a:b] = b"\1" * (b - a)
+    for n, m in enumerate(_WORD.finditer(text)):
+        word = m[0]
+        a, b = m.end() - len(word.lstrip(_EDGE)), m.start() + len(word.rstrip(_EDGE))
+        if b - a > 2 and covered.find(1, a, b) < 0:
+            yield n, a, b
 
 
-_FOUND = ("doc_id long, base array<struct<kind: int, start: int, end: int>>, "
-          "near array<struct<entity: long, term: long, surroundings: long, start: int, end: int>>")
+def _hashes(hashes: BareWordHashes, text: str) -> np.ndarray:
+    """The term of each word of `text`, as a signed number."""
+    return (hashes.of(words_of(text)) ^ np.uint64(2**63)).view(np.int64)
 
 
-def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    base_type = pa.list_(pa.struct([(n, pa.int32()) for n in ("kind", "start", "end")]))
-    near_type = pa.list_(pa.struct([(n, pa.int64()) for n in ("entity", "term", "surroundings")] + [(n, pa.int32()) for n in ("start", "end")]))
+_FOUND = "doc_id long, base array<struct<kind: int, start: int, end: int>>, entities array<long>, terms array<long>"
 
-    def signed(text: str) -> int:
-        return xxhash.xxh3_64_intdigest(text.encode("utf-8", "surrogatepass")) - 2**63
 
+def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Personal data of each document, and the distinct terms of documents that have any."""
+    base_type = pa.list_(pa.struct([(n, pa.int32()) for n in ("kind", "start", "end")]))
+    hashes = BareWordHashes()
     for batch in batches:
-        base, near = [], []
+        base, entities, terms = [], [], []
         for value in batch.column("text"):
             text = value.as_py() or ""
             spans = base_spans(text)
             base.append([{"kind": k, "start": a, "end": b} for a, k, b in spans])
-            found = []
-            for a, k, b in spans:
-                words = [(x, y) for x, y in _near(text, a, b) if not any(x < e and s < y for s, _, e in spans)]
-                around = signed(" ".join(text[x:y] for x, y in words))
-                found += [{"entity": signed(f"{k} {text[a:b]}"), "term": _term(text[x:y]), "surroundings": around, "start": x, "end": y}
-                          for x, y in words]
-            near.append(found)
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(base, base_type), pa.array(near, near_type)],
-                                         names=["doc_id", "base", "near"])
+            entities.append(list({xxhash.xxh3_64_intdigest(f"{k} {text[a:b]}".encode("utf-8", "surrogatepass")) - 2**63 for a, k, b in spans}))
+            terms.append(np.unique(_hashes(hashes, text)[[n for n, _, _ in _terms(text, spans)]]) if spans else [])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), pa.array(base, base_type), pa.array(entities, pa.list_(pa.int64())), pa.array(terms, pa.list_(pa.int64()))],
+            names=["doc_id", "base", "entities", "terms"])
 
 
-def _term(word: str) -> int:
-    return BareWordHashes.hash_of(words_of(word)[0]) - 2**63
+def term_documents(docs: DataFrame) -> DataFrame:
+    """term and n_term, the number of documents that have it, over whole texts."""
+    return docs.select("text").mapInArrow(_count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n_term"))
 
 
-def term_documents(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """term and n_term, the number of documents that have it, for each row of `terms` (term), over whole texts."""
-    passes = terms.count() // PASS_TERMS + 1
-    counted = None
-    for p in range(passes):
-        own = terms.where(F.pmod(F.xxhash64("term"), F.lit(passes)) == p).toPandas()["term"].to_numpy(np.int64)
-        part = docs.select("text").mapInArrow(_counter(np.sort(own)), "term long, n long")
-        counted = part if counted is None else counted.unionByName(part)
-    return counted.groupBy("term").agg(F.sum("n").alias("n_term"))
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    hashes, seen, size = BareWordHashes(), [np.empty(0, np.int64)], 0
 
+    def counts() -> pa.RecordBatch:
+        terms, n = np.unique(np.concatenate(seen), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(terms), pa.array(n)], names=["term", "n"])
 
-def _counter(terms: np.ndarray):
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, totals = BareWordHashes(), np.zeros(len(terms), np.int64)
-        if len(terms):
-            for batch in batches:
-                for text in batch.column("text"):
-                    own = (np.unique(hashes.of(words_of(text.as_py()))) ^ np.uint64(2**63)).view(np.int64)
-                    at = np.minimum(np.searchsorted(terms, own), len(terms) - 1)
-                    totals[at[terms[at] == own]] += 1
-        seen = totals > 0
-        yield pa.RecordBatch.from_arrays([pa.array(terms[seen]), pa.array(totals[seen])], names=["term", "n"])
+    for batch in batches:
+        for text in batch.column("text"):
+            seen.append(np.unique(_hashes(hashes, text.as_py())))
+            size += len(seen[-1])
+            if size > COUNTED_TERMS:
+                yield counts()
+                seen, size = [np.empty(0, np.int64)], 0
+    yield counts()
 
-    return count
+
+def revealing_terms(found: DataFrame, counts: DataFrame, threshold: float) -> DataFrame:
+    """term and disclosure of each term that reveals at least `threshold` of some entity."""
+    total = found.count()
+    entities = found.select("doc_id", F.explode("entities").alias("entity"))
+    # entities of the same documents have the same terms: they count as one
+    groups = entities.groupBy("entity").agg(F.count("*").alias("n_entity"), F.bit_xor(F.xxhash64("doc_id")).alias("group"))
+    places = entities.join(groups, "entity").select("doc_id", "group", "n_entity").distinct()
+    pairs = (places.join(found.select("doc_id", "terms"), "doc_id").select("group", "n_entity", F.explode("terms").alias("term"))
+             .groupBy("group", "n_entity", "term").agg(F.count("*").alias("n_both"))
+             .select("term", "n_entity", "n_both").distinct())
+    share = F.col("n_entity") / total
+    given_term = (F.col("n_both") + PRIOR * share) / (F.col("n_term") + PRIOR)
+    return (pairs.where(F.col("n_entity") < total).join(counts, "term")
+            .groupBy("term").agg(F.max(1 - F.log(given_term) / F.log(share)).alias("disclosure"))
+            .where(F.col("disclosure") >= threshold))
+
+
+def _marker(terms: np.ndarray, disclosure: np.ndarray):
+    """Marks all occurrences of `terms`, which are sorted."""
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = BareWordHashes()
+        kind = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32()), ("disclosure", pa.float64())]))
+        for batch in batches:
+            ids, marks = [], []
+            for doc_id, value in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+                text = value.as_py() or ""
+                own = _hashes(hashes, text)
+                at = np.minimum(np.searchsorted(terms, own), len(terms) - 1)
+                hit = terms[at] == own
+                if hit.any():
+                    ids.append(doc_id)
+                    marks.append([{"start": a, "kind": KINDS.index("term"), "end": b, "disclosure": float(disclosure[at[n]])}
+                                  for n, a, b in _terms(text, base_spans(text)) if hit[n]])
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(marks, kind)], names=["doc_id", "terms"])
+
+    return mark
+
+
+_MARKS = "array<struct<start: int, kind: int, end: int, disclosure: double>>"
+
+
+def marked_terms(docs: DataFrame, revealing: DataFrame) -> DataFrame:
+    """doc_id and terms, the places of all revealing terms in each document that has any."""
+    passes = revealing.count() // PASS_TERMS + 1
+    marked = docs.sparkSession.createDataFrame([], f"doc_id long, terms {_MARKS}")
+    for p in range(passes):
+        own = revealing.where(F.pmod(F.xxhash64("term"), F.lit(passes)) == p).toPandas().sort_values("term")
+        if len(own):
+            mark = _marker(own["term"].to_numpy(np.int64), own["disclosure"].to_numpy(float))
+            marked = marked.unionByName(docs.select("doc_id", "text").mapInArrow(mark, f"doc_id long, terms {_MARKS}"))
+    return marked.groupBy("doc_id").agg(F.flatten(F.collect_list("terms")).alias("terms"))
 
 
 def find_personal_data(docs: DataFrame, threshold: float = GENERALISE) -> DataFrame:
     """doc_id and spans (kind, start, end, disclosure) of personal data in each document.
 
     Spans count characters, end exclusive, and are sorted by start, then by kind in the order
-    of KINDS. Kind "term" marks words near an entity that reveal at least `threshold` of it;
+    of KINDS. Kind "term" marks words, in any document, that reveal at least `threshold` of an entity;
     for the other kinds disclosure is 1. Null and empty texts have no spans. docs: doc_id and
     text; others are ignored.
     """
@@ -172,28 +212,12 @@ def find_personal_data(docs: DataFrame, threshold: float = GENERALISE) -> DataFr
     path = scratch_path(spark, "personal-data")
     docs.select("doc_id", "text").mapInArrow(_find, _FOUND).write.parquet(path)
     found = spark.read.parquet(path)
-    total = found.count()
-    near = found.select("doc_id", F.explode("near").alias("n")).select("doc_id", "n.*")
-    pairs = (near.groupBy("entity", "term", "surroundings").agg(F.count_distinct("doc_id").alias("n"))
-             .groupBy("entity", "term").agg(F.sum("n").alias("n_both"), F.count("*").alias("different")).where(F.col("different") >= SUPPORT))
-    path = scratch_path(spark, "terms")
-    pairs.write.parquet(path)
-    pairs = spark.read.parquet(path)
-    entities = near.groupBy("entity").agg(F.count_distinct("doc_id").alias("n_entity"))
-    counts = term_documents(docs, pairs.select("term").distinct())
-    information = F.log(F.greatest(F.lit(total) / F.col("n_entity"), F.lit(1 + 1e-9)))
-    shared = F.log(F.lit(total) * F.least("n_both", "n_entity", "n_term") / (F.col("n_entity") * F.col("n_term")))
-    revealing = (pairs.join(entities, "entity").join(counts, "term").withColumn("disclosure", F.least(shared / information, F.lit(1.0)))
-                 .where(F.col("disclosure") >= threshold).select("entity", "term", "disclosure"))
     path = scratch_path(spark, "revealing")
-    revealing.write.parquet(path)
-    terms = (near.join(small_side(spark.read.parquet(path)), ["entity", "term"])
-             .groupBy("doc_id", "start", "end").agg(F.max("disclosure").alias("disclosure"))
-             .groupBy("doc_id").agg(F.collect_list(F.struct(F.lit(KINDS.index("term")).alias("kind"), "start", "end", "disclosure")).alias("terms")))
+    revealing_terms(found, term_documents(docs), threshold).write.parquet(path)
+    terms = marked_terms(docs, spark.read.parquet(path))
     base = F.transform("base", lambda s: F.struct(s.start.alias("start"), s.kind.alias("kind"), s.end.alias("end"), F.lit(1.0).alias("disclosure")))
-    more = F.transform("terms", lambda s: F.struct(s.start.alias("start"), s.kind.alias("kind"), s.end.alias("end"), s.disclosure.alias("disclosure")))
     names = F.array(*map(F.lit, KINDS))
-    spans = F.transform(F.array_sort(F.concat(base, F.coalesce(more, F.array().cast("array<struct<start:int,kind:int,end:int,disclosure:double>>")))),
+    spans = F.transform(F.array_sort(F.concat(base, F.coalesce("terms", F.array().cast(_MARKS)))),
                         lambda s: F.struct(names[s.kind].alias("kind"), s.start.alias("start"), s.end.alias("end"), s.disclosure.alias("disclosure")))
     return found.select("doc_id", "base").join(terms, "doc_id", "left").select("doc_id", spans.alias("spans"))
 

@@ -39,6 +39,16 @@ def test_terms_that_occur_only_with_an_entity_are_found(table):
     assert "Zanzibarine" not in clean[0] and "[email]" in clean[0] and clean[7] == "other text7 about" and clean[90] is None
 
 
+def test_terms_of_rare_entities_are_found_wherever_they_occur(table):
+    # made-up addresses and names; the names stand far from the addresses
+    gap = " common words" * 30
+    rows = [(0, f"Quillonby{gap} once@b.example{gap} Quillonby again"), (1, f"twice@b.example{gap} Farnaby"), (2, f"Farnaby{gap} twice@b.example"),
+            (3, f"Farnaby{gap}")] + [(i, f"other{i}{gap}") for i in range(4, 3000)]
+    clean = {r.doc_id: r.text for r in sanitise(table(rows, "doc_id long, text string")).where("doc_id < 5").collect()}
+    assert not any(name in text for text in clean.values() for name in ("Quillonby", "Farnaby", "@"))
+    assert clean[0].count("common words") == 60 and clean[4] == rows[4][1]
+
+
 def test_toxicity_on_unseen_texts():
     draw = random.Random(5)
     plain = [" ".join(draw.choice("alpha beta gamma delta epsilon zeta eta theta".split()) for _ in range(80)) for _ in range(300)]
