@@ -55,8 +55,8 @@ class Forest:
             self.links.append((a, b))
 
 
-def spanning_links(rows: DataFrame, items: DataFrame, forest_of: Callable[[list], list[tuple[int, int]]],
-                   pair_may_link: Column | None = None) -> DataFrame:
+def spanning_links(rows: DataFrame, items: DataFrame, forest_of: Callable[..., list[tuple[int, int]]],
+                   pair_may_link: Column | None = None, with_key: bool = False) -> DataFrame:
     """Links (a, b) that connect all ids which are similar and share a key.
 
     rows: key and id (both long); items: id and item (binary). forest_of gets the items of
@@ -64,6 +64,7 @@ def spanning_links(rows: DataFrame, items: DataFrame, forest_of: Callable[[list]
     positions. Only narrow rows are shuffled to find the keys that more than one id has.
     pair_may_link, an aggregate over `rows`, says whether the rows of a key that exactly two
     ids have can be similar. Most chance meetings are such pairs, and they end there.
+    with_key: forest_of also gets the key, so that it can leave a pair to another key.
     """
     # a merge join at every size: its large partitions can be split, and its cost follows the input
     may_link = F.lit(True) if pair_may_link is None else pair_may_link
@@ -85,7 +86,7 @@ def spanning_links(rows: DataFrame, items: DataFrame, forest_of: Callable[[list]
 
         def close() -> None:
             if len(ids) > 1:
-                links.extend((ids[x], ids[y]) for x, y in forest_of(members))
+                links.extend((ids[x], ids[y]) for x, y in (forest_of(members, group[0]) if with_key else forest_of(members)))
 
         def out() -> pa.RecordBatch:
             pairs = np.array(links, np.int64).reshape(-1, 2)
