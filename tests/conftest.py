@@ -12,13 +12,7 @@ import tempfile
 import pytest
 
 from talentlens.session import WORKSPACE_CONF, build_session
-
-
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
+from table_folders import data_root
 
 
 @pytest.fixture(scope="session")
