@@ -25,32 +25,34 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import sentencepiece
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentlens.llm.corpus_counts import found, frequent, stored, with_rare
 from talentlens.llm.linking import saved
-from talentlens.llm.packing import encoder, tokenizer_file
+from talentlens.llm.packing import byte_ranks, encoder, tokenizer_file
 
 #: A space between two words, where both tokenizers start anew.
 WORD_START = re.compile(r"(?<=\S) (?=\S)")
 #: Longer texts are cut; also the bytes of a fragment. Fragments joined in one step of the tree.
 RANGE, FAN = 65_536, 32
 #: Characters aligned at a time, and words that a worker remembers.
-SLICE, REMEMBERED = 1_000_000, 400_000
+SLICE, REMEMBERED = 1_000_000, 250_000
 
 _INTS = pa.list_(pa.int32())
-_RUN = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64()), ("whole", pa.bool_()),
-                  ("a", _INTS), ("a_bytes", _INTS), ("b", _INTS), ("b_bytes", _INTS)])
-RUNS = "row long, doc_id long, start long, whole boolean, a array<int>, a_bytes array<int>, b array<int>, b_bytes array<int>"
+_RUN = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64()), ("whole", pa.bool_()), ("a", _INTS), ("b", _INTS)])
+RUNS = "row long, doc_id long, start long, whole boolean, a array<int>, b array<int>"
 
 class WordTokens:
-    """Tokens of each word by both tokenizers, with the space before it, and their lengths in bytes."""
+    """Tokens of each word by both tokenizers, with the space before it."""
 
     def __init__(self, byte_json: str, piece_model: bytes):
         self.byte_level = encoder(byte_json)
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
-        self.piece_bytes = [self._bytes_of(i) for i in range(self.pieces.get_piece_size())]
+        merged = {i: t for t, i in byte_ranks(byte_json).items()}
+        self.shown = ([merged.get(i, b"") for i in range(max(merged) + 1)], [self._bytes_of(i) for i in range(self.pieces.get_piece_size())])
+        self.sizes = [np.array(list(map(len, shown)), np.int32) for shown in self.shown]
         self.forget()
 
     def _bytes_of(self, i: int) -> bytes:
@@ -60,30 +62,45 @@ class WordTokens:
     def forget(self) -> None:
         self.place: dict[str, int] = {}
         self.same = array("b")
-        self.ids, self.bytes, self.starts = ([array("i"), array("i")], [array("i"), array("i")], [array("q", [0]), array("q", [0])])
+        self.ids, self.starts = [array("i"), array("i")], [array("q", [0]), array("q", [0])]
 
     def places(self, words: list[str]) -> np.ndarray:
         """A number for each word, learning the new ones."""
         new = list(set(words).difference(self.place))
-        for word, b in zip(new, self.pieces.encode(new, num_threads=1) if new else []):
-            text = " " + word
-            a = self.byte_level.encode_ordinary(text)
-            parts = self.byte_level.decode_tokens_bytes(a), [self.piece_bytes[i] for i in b]
-            self.place[word] = len(self.same)
-            self.same.append(b"".join(parts[0]) == text.encode() == b"".join(parts[1]))
-            for k, ids in enumerate((a, b)):
-                self.ids[k].extend(ids)
-                self.bytes[k].extend(map(len, parts[k]))
-                self.starts[k].append(len(self.ids[k]))
+        self._learn([w for w in new if w and not w[0].isspace() and not w[-1].isspace()])
+        for word in new:
+            if word not in self.place:  # white space at an end would join with that of a neighbour
+                self._learn([word])
         return np.fromiter(map(self.place.__getitem__, words), np.int64, len(words))
 
-    def tokens(self, k: int, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """By tokenizer k: ids and bytes of the tokens of all words in turn, and the number of tokens up to each word."""
+    def _learn(self, words: list[str]) -> None:
+        """Adds new words, all in one text; if a tokenizer changes that text, in ever smaller ones to find the word."""
+        if not words:
+            return
+        text = " " + " ".join(words)
+        whole = text.encode()
+        both = self.byte_level.encode_ordinary(text), list(chain.from_iterable(self.pieces.encode(words, num_threads=1)))
+        same = all(b"".join(map(shown.__getitem__, ids)) == whole for shown, ids in zip(self.shown, both))
+        if not same and len(words) > 1:
+            half = len(words) // 2
+            self._learn(words[:half])
+            self._learn(words[half:])
+            return
+        self.place.update(zip(words, range(len(self.same), len(self.same) + len(words))))
+        self.same.extend([same] * len(words))
+        word_ends = np.cumsum([len(w.encode()) + 1 for w in words])
+        for k, ids in enumerate(both):
+            ids = np.array(ids if same else [], np.int32)
+            starts = len(self.ids[k]) + np.searchsorted(np.cumsum(self.sizes[k][ids]), word_ends, side="right")
+            self.ids[k].frombytes(ids.tobytes())
+            self.starts[k].frombytes(starts.tobytes())
+
+    def tokens(self, k: int, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """By tokenizer k: the tokens of all words in turn, and their number up to each word."""
         starts = np.array(self.starts[k])
         first, counts = starts[places], starts[places + 1] - starts[places]
         upto = np.concatenate([[0], np.cumsum(counts)])
-        at = np.repeat(first - upto[:-1], counts) + np.arange(upto[-1])
-        return np.array(self.ids[k])[at], np.array(self.bytes[k])[at], upto
+        return np.array(self.ids[k])[np.repeat(first - upto[:-1], counts) + np.arange(upto[-1])], upto
 
 
 @lru_cache(maxsize=1)
@@ -105,9 +122,8 @@ def _runs_of(rows: list[tuple], known: WordTokens) -> pa.RecordBatch:
     upto = np.concatenate([[0], np.cumsum(np.where(same, counts, 0))])
     columns = [pa.array(c, t) for c, t in zip(zip(*(r[:4] for r in rows)), (pa.int64(), pa.int64(), pa.int64(), pa.bool_()))]
     for k in (0, 1):
-        ids, sizes, tokens_upto = known.tokens(k, place)
-        offsets = pa.array(tokens_upto[upto], pa.int32())
-        columns += [pa.ListArray.from_arrays(offsets, pa.array(v, pa.int32())) for v in (ids, sizes)]
+        ids, tokens_upto = known.tokens(k, place)
+        columns.append(pa.ListArray.from_arrays(pa.array(tokens_upto[upto], pa.int32()), pa.array(ids, pa.int32())))
     return pa.RecordBatch.from_arrays(columns, schema=_RUN)
 
 
@@ -129,11 +145,10 @@ def tokenized(batches: Iterator[pa.RecordBatch], byte_json: str, piece_model: by
 class Links:
     """The groups and links of a batch of runs, each of which starts and ends with a common end of tokens."""
 
-    def __init__(self, runs: pa.RecordBatch):
-        a, a_bytes, b, b_bytes = (runs.column(c).flatten().to_numpy() for c in ("a", "a_bytes", "b", "b_bytes"))
-        self.tokens_a = np.concatenate([[0], np.cumsum(runs.column("a").value_lengths().to_numpy())])
-        self.tokens_b = np.concatenate([[0], np.cumsum(runs.column("b").value_lengths().to_numpy())])
-        ends_a, ends_b = np.cumsum(a_bytes, dtype=np.int64), np.cumsum(b_bytes, dtype=np.int64)
+    def __init__(self, runs: pa.RecordBatch, sizes: list[np.ndarray]):
+        a, b = (runs.column(c).flatten().to_numpy() for c in "ab")
+        self.tokens_a, self.tokens_b = (np.concatenate([[0], np.cumsum(runs.column(c).value_lengths().to_numpy())]) for c in "ab")
+        ends_a, ends_b = np.cumsum(sizes[0][a], dtype=np.int64), np.cumsum(sizes[1][b], dtype=np.int64)
         marks = np.zeros(int(ends_a[-1]) + 1 if len(ends_a) else 1, np.int8)
         marks[ends_a] = 1
         marks[ends_b] += 2
@@ -145,27 +160,40 @@ class Links:
         self.key = a[at_a].astype(np.int64) << 32 | b[at_b]
         self.a, self.b, self.group_a, self.group_b = a, b, group[in_a], group[in_b]
         self.last_a, self.last_b = common[in_a], common[in_b]
-        self.before_a = np.concatenate([[0], at_a[common] + 1])
-        self.before_b = np.concatenate([[0], at_b[common] + 1])
+        self.before_a, self.before_b = (np.concatenate([[0], at[common] + 1]) for at in (at_a, at_b))
         run_ends = np.concatenate([[0], ends_a])[self.tokens_a]
         self.links = np.searchsorted(ends, run_ends, side="right")
         self.groups = np.concatenate([[0], np.cumsum(common)])[self.links]
 
-    def texts(self) -> list[str]:
+    def texts(self) -> pa.Array:
         """The groups of each run: ids of a, a bar, ids of b; groups are set apart by semicolons."""
         tokens = np.empty(len(self.a) + len(self.b), np.int64)
-        tokens[np.arange(len(self.a)) + self.before_b[self.group_a]] = self.a * 3 + self.last_a
-        tokens[np.arange(len(self.b)) + self.before_a[self.group_b + 1]] = self.b * 3 + 2 * self.last_b
-        shown = shown_tokens(int(tokens.max(initial=0)) // 3 + 1 >> 16)
-        out = list(map(shown.__getitem__, tokens.tolist()))
-        upto = (self.tokens_a + self.tokens_b).tolist()
-        return ["".join(out[i:j])[:-1] for i, j in zip(upto, upto[1:])]
+        tokens[np.arange(len(self.a)) + self.before_b[self.group_a]] = self.a * 4 + self.last_a
+        tokens[np.arange(len(self.b)) + self.before_a[self.group_b + 1]] = self.b * 4 + 2 * self.last_b
+        upto = self.tokens_a + self.tokens_b
+        tokens[upto[1:][np.diff(upto) > 0] - 1] += 1
+        shown, widths = shown_tokens(int(tokens.max(initial=0)) >> 18)
+        digits = shown[tokens]
+        offsets = np.concatenate([[0], np.cumsum(widths[tokens])])[upto].astype(np.int32)
+        return pa.StringArray.from_buffers(len(upto) - 1, pa.py_buffer(offsets), pa.py_buffer(digits[digits > 0]))
 
 
 @lru_cache(maxsize=1)
-def shown_tokens(blocks: int) -> list[str]:
-    """Each id of a vocabulary followed by a comma, a bar and a semicolon."""
-    return [f"{i}{mark}" for i in range(blocks + 1 << 16) for mark in ",|;"]
+def shown_tokens(blocks: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each id followed by a comma, a bar, a semicolon and nothing, as rows of bytes filled up with zeros, and their widths."""
+    shown = np.array([f"{i}{mark}".encode() for i in range(blocks + 1 << 16) for mark in (",", "|", ";", "")])
+    return shown.view(np.uint8).reshape(len(shown), -1), np.char.str_len(shown)
+
+
+def _slices(runs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cuts batches so that each has about half as many tokens as SLICE, or one run."""
+    for batch in runs:
+        upto, start = np.cumsum(batch.column("a").value_lengths().to_numpy()), 0
+        while start < len(batch):
+            least = upto[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(upto, least + SLICE // 2, side="right")))
+            yield batch.slice(start, end - start)
+            start = end
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -181,27 +209,25 @@ def _pieces(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
                 start += len(piece.encode()) + 1
 
 
-_LONGS = pa.list_(pa.int64())
 _FRAGMENT = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("no", pa.int64()), ("same", pa.bool_()), ("cut", pa.bool_()),
-                       ("head_a", _LONGS), ("head_b", _LONGS), ("start", pa.int64()), ("a", _LONGS), ("b", _LONGS),
-                       ("tail_start", pa.int64()), ("tail_a", _LONGS), ("tail_b", _LONGS)])
-FRAGMENTS = ("row long, doc_id long, no long, same boolean, cut boolean, head_a array<long>, head_b array<long>, start long, "
-             "a array<long>, b array<long>, tail_start long, tail_a array<long>, tail_b array<long>")
+                       ("head_a", _INTS), ("head_b", _INTS), ("start", pa.int64()), ("a", _INTS), ("b", _INTS),
+                       ("tail_start", pa.int64()), ("tail_a", _INTS), ("tail_b", _INTS)])
+FRAGMENTS = ("row long, doc_id long, no long, same boolean, cut boolean, head_a array<int>, head_b array<int>, start long, "
+             "a array<int>, b array<int>, tail_start long, tail_a array<int>, tail_b array<int>")
 _ENDS = ["row", "doc_id", "no", "cut", "head_a", "head_b", "tail_start", "tail_a", "tail_b"]
 
 
-def _fragments(runs: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+def _fragments(runs: Iterator[pa.RecordBatch], size: int, sizes: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
     """One fragment per range of `size` bytes: its open head and tail, and its complete groups between them."""
     for batch in runs:
         rows = []
         for run in zip(*batch.columns):
             row, doc_id, start = (v.as_py() for v in run[:3])
-            a, a_bytes, b, b_bytes = (v.values.to_numpy().astype(np.int64) for v in run[4:])
+            a, b = (v.values.to_numpy() for v in run[4:])
             if len(a) == 0:
                 rows.append((row, doc_id, 0, False, False, *[[], [], 0] * 2, [], []))
                 continue
-            ends_a, ends_b = start + np.cumsum(a_bytes), start + np.cumsum(b_bytes)
-            a, b = a << 32 | a_bytes, b << 32 | b_bytes
+            ends_a, ends_b = (start + np.cumsum(s[ids], dtype=np.int64) for s, ids in zip(sizes, (a, b)))
             for no in range(start // size, (int(ends_a[-1]) - 1) // size + 1):
                 # tokens belong to the range in which they end
                 here = [slice(*np.searchsorted(ends, [no * size, no * size + size], side="right")) for ends in (ends_a, ends_b)]
@@ -235,105 +261,89 @@ def _join_range(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame([whole | {"no": whole["no"] // FAN}])
 
 
-def _long_runs(docs: DataFrame, byte_json, piece_model, size: int) -> DataFrame:
-    """Runs of complete groups of long texts (row, doc_id, text): most from single fragments, others from the tree."""
-    pieces = docs.mapInArrow(lambda rows: _pieces(rows, size), "row long, doc_id long, start long, whole boolean, text string")
-    fragments = stored(pieces.repartition("row", "start").mapInArrow(
-        lambda rows: _fragments(tokenized(rows, byte_json.value, piece_model.value), size), FRAGMENTS), "fragments")
-    changed = fragments.where("not same").select("row", "doc_id").distinct()
-    fragments = fragments.join(changed, "row", "left_anti")
-    runs = fragments.where("size(a) > 0").select("row", "doc_id", "start", "a", "b")
-    ends, last = fragments.select(_ENDS), fragments.agg(F.max("no")).first()[0] or 0
-    fields = {f.name: f.dataType.simpleString() for f in ends.schema}
-    schema = ", ".join(f"{name} {kind}" for name, kind in fields.items()) + ", groups array<struct<start: long, a: array<long>, b: array<long>>>"
+def aligned_runs(docs: DataFrame, byte_json: str, piece_model: bytes, size: int = RANGE) -> DataFrame:
+    """The tokens of all `docs` (doc_id, text) by a byte-level BPE file (a) and a sentencepiece model (b), in runs of whole groups.
+
+    Tokens are those of a space and the text. A text that is null or empty, or that a tokenizer
+    changes, has none. A text of up to `size` characters is one run (`whole`), a longer one
+    several, each with its `start` in bytes. Each row of `docs` has its own `row`, also if it repeats.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((byte_json, piece_model))
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
+    is_long = F.coalesce(F.length("text") > size, F.lit(False))
+    zero = F.lit(0).cast("long").alias("start")
+    short = rows.where(~is_long).select("row", "doc_id", zero, F.lit(True).alias("whole"), "text")
+    runs = short.mapInArrow(lambda texts: tokenized(texts, *shared.value), RUNS)
+
+    def fragments(texts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _fragments(tokenized(texts, *shared.value), size, word_tokens(*shared.value).sizes)
+
+    pieces = rows.where(is_long).mapInArrow(lambda texts: _pieces(texts, size), "row long, doc_id long, start long, whole boolean, text string")
+    parts = stored(pieces.repartition("row", "start").mapInArrow(fragments, FRAGMENTS), "fragments")
+    changed = parts.where("not same").select("row", "doc_id").distinct()
+    parts = parts.join(changed, "row", "left_anti")
+    long = parts.where("size(a) > 0").select("row", "doc_id", "start", "a", "b")
+    ends, last = parts.select(_ENDS), parts.agg(F.max("no")).first()[0] or 0
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ends.schema) + ", groups array<struct<start: long, a: array<int>, b: array<int>>>"
     while True:
         level = saved(ends.groupBy("row", F.floor(F.col("no") / FAN)).applyInPandas(_join_range, schema))
-        runs = runs.unionByName(level.select("row", "doc_id", F.inline("groups")))
+        long = long.unionByName(level.select("row", "doc_id", F.inline("groups")))
         ends, last = level.select(_ENDS), last // FAN
         if last == 0:
             break
-    runs = runs.unionByName(ends.select("row", "doc_id", F.lit(0).cast("long").alias("start"), F.col("head_a").alias("a"), F.col("head_b").alias("b")))
-    ids = lambda c: F.transform(c, lambda t: F.shiftright(t, 32).cast("int"))
-    sizes = lambda c: F.transform(c, lambda t: t.bitwiseAND(2**32 - 1).cast("int"))
-    runs = runs.select("row", "doc_id", "start", F.lit(False).alias("whole"), ids("a").alias("a"), sizes("a").alias("a_bytes"),
-                       ids("b").alias("b"), sizes("b").alias("b_bytes"))
+    long = long.unionByName(ends.select("row", "doc_id", zero, F.col("head_a").alias("a"), F.col("head_b").alias("b")))
     none = F.array().cast("array<int>")
-    return runs.unionByName(changed.select("row", "doc_id", F.lit(0).cast("long").alias("start"), F.lit(True).alias("whole"),
-                                           *[none.alias(c) for c in ("a", "a_bytes", "b", "b_bytes")]))
-
-
-class Alignment:
-    """The aligned tokens of all `docs` (doc_id, text), by a byte-level BPE file and a sentencepiece model.
-
-    Tokens are those of a space and the text. A text that is null or empty, or that a tokenizer
-    changes, has none. Each row of `docs` counts by itself, also if its doc_id repeats.
-    """
-
-    def __init__(self, docs: DataFrame, byte_json: str, piece_model: bytes, size: int = RANGE):
-        sc = docs.sparkSession.sparkContext
-        files = sc.broadcast(byte_json), sc.broadcast(piece_model)
-        rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
-        is_long = F.coalesce(F.length("text") > size, F.lit(False))
-        self._short = rows.where(~is_long).select("row", "doc_id", F.lit(0).cast("long").alias("start"), F.lit(True).alias("whole"), "text")
-        self._tokenized = lambda rows: tokenized(rows, files[0].value, files[1].value)
-        self._long = stored(_long_runs(rows.where(is_long), *files, size), "long-runs")
-
-    def _map(self, work, schema: str) -> DataFrame:
-        tokenized_rows = self._tokenized
-        return (self._short.mapInArrow(lambda rows: work(tokenized_rows(rows)), schema)
-                .unionByName(self._long.mapInArrow(work, schema)))
-
-    def runs(self) -> DataFrame:
-        """Runs of whole groups: ids and bytes of the tokens of both sides. A text is one run (`whole`), a long one several."""
-        return self._map(lambda runs: runs, RUNS)
-
-    def pair_counts(self) -> DataFrame:
-        """a, b and n for each pair of ids that overlap somewhere: how often they do, and best, whether b has no stronger partner."""
-        def count(runs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for run in runs:
-                keys, n = np.unique(Links(run).key, return_counts=True)
-                yield pa.RecordBatch.from_pydict({"key": keys, "n": n})
-
-        counts = stored(self._map(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "pairs")
-        b = F.col("key").bitwiseAND(2**32 - 1)
-        most = counts.groupBy(b.alias("b")).agg(F.max("n").alias("most"))
-        return (counts.withColumn("b", b).join(most, "b")
-                .select("key", F.shiftright("key", 32).alias("a"), "b", "n", (F.col("n") == F.col("most")).alias("best")))
-
-    def summaries(self) -> DataFrame:
-        """One row per document: tokens, groups and links, how strong the links are in the whole corpus, and a digest of the groups."""
-        spark = self._short.sparkSession
-        counts = stored(self.pair_counts(), "pair-counts")
-        total = counts.agg(F.sum("n")).first()[0] or 0
-        shared = spark.sparkContext.broadcast(frequent(counts, total, "n", "best"))
-
-        def summed(runs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            keys, n, best = shared.value
-            for run in runs:
-                links = Links(run)
-                at, known = found(keys, links.key)
-                upto = lambda values: np.diff(np.concatenate([[0], np.cumsum(values)])[links.links])
-                sums = [upto(np.where(known, v[at], 0)) if len(keys) else np.zeros(len(run), np.int64) for v in (best.astype(np.int64), n)]
-                rare = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(~known)])[links.links], pa.int32()), pa.array(links.key[~known]))
-                yield pa.RecordBatch.from_arrays(
-                    [*run.columns[:4], *map(pa.array, (np.diff(links.tokens_a), np.diff(links.tokens_b), np.diff(links.groups), np.diff(links.links), *sums)),
-                     rare, pa.array(links.texts(), pa.string())],
-                    names=["row", "doc_id", "start", "whole", *_SUMS, "rare", "groups"])
-
-        rows = self._map(summed, "row long, doc_id long, start long, whole boolean, " + "".join(f"{c} long, " for c in _SUMS) + "rare array<long>, groups string")
-        digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
-        rows = stored(rows.select("row", "doc_id", "start", "whole", *_SUMS, "rare", F.when(F.col("whole"), digest).alias("groups_sha256"),
-                                  F.when(~F.col("whole"), F.col("groups")).alias("groups")), "aligned")
-        short = rows.where("whole").select("row", "doc_id", *_SUMS, "rare", "groups_sha256")
-        parts = rows.where("not whole")
-        sums = parts.groupBy("row", "doc_id").agg(*[F.sum(c).alias(c) for c in _SUMS])
-        digests = (parts.select("row", "start", "groups").repartition("row").sortWithinPartitions("row", "start")
-                   .mapInArrow(_digests, "row long, groups_sha256 string"))
-        names = {"n_best": F.col("best").cast("long"), "count_sum": F.col("n")}
-        whole = with_rare(short, counts, names)
-        rare = with_rare(parts.select("row", "rare").groupBy("row").agg(F.flatten(F.collect_list("rare")).alias("rare"))
-                         .join(sums, "row").join(digests, "row"), counts, names)
-        return whole.unionByName(rare).drop("row")
+    return (runs.unionByName(long.withColumn("whole", F.lit(False)))
+            .unionByName(changed.select("row", "doc_id", zero, F.lit(True).alias("whole"), none.alias("a"), none.alias("b"))))
+
+
+def pair_counts(runs: DataFrame, sizes: Broadcast) -> DataFrame:
+    """For each pair of ids of which tokens overlap: key, a, b, n (how often) and best (whether no other a overlaps b more often)."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in _slices(batches):
+            keys, n = np.unique(Links(run, sizes.value).key, return_counts=True)
+            yield pa.RecordBatch.from_pydict({"key": keys, "n": n})
+
+    counts = stored(runs.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "pairs")
+    counts = counts.withColumn("a", F.shiftright("key", 32)).withColumn("b", F.col("key").bitwiseAND(2**32 - 1))
+    most = counts.groupBy("b").agg(F.max("n").alias("most"))
+    return counts.join(most, "b").select("key", "a", "b", "n", (F.col("n") == F.col("most")).alias("best"))
+
+
+def summaries(docs: DataFrame, byte_json: str, piece_model: bytes, size: int = RANGE) -> DataFrame:
+    """One row per document: tokens, groups and links, how strong the links are in the whole corpus, and a digest of the groups."""
+    spark = docs.sparkSession
+    sizes = spark.sparkContext.broadcast(word_tokens(byte_json, piece_model).sizes)
+    runs = stored(aligned_runs(docs, byte_json, piece_model, size), "runs")
+    counts = stored(pair_counts(runs, sizes), "pair-counts")
+    shared = spark.sparkContext.broadcast(frequent(counts, counts.agg(F.sum("n")).first()[0] or 0, "n", "best"))
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, n, best = shared.value
+        for run in _slices(batches):
+            links = Links(run, sizes.value)
+            at, known = found(keys, links.key)
+            per_run = [np.diff(v) for v in (links.tokens_a, links.tokens_b, links.groups, links.links)]
+            for values in (best.astype(np.int64), n):
+                strength = np.where(known, values[at], 0) if len(keys) else np.zeros(len(at), np.int64)
+                per_run.append(np.diff(np.concatenate([[0], np.cumsum(strength)])[links.links]))
+            unknown = np.concatenate([[0], np.cumsum(~known)])[links.links]
+            yield pa.RecordBatch.from_arrays(
+                [*run.columns[:4], *map(pa.array, per_run), pa.ListArray.from_arrays(pa.array(unknown, pa.int32()), pa.array(links.key[~known])), links.texts()],
+                names=["row", "doc_id", "start", "whole", *_SUMS, "rare", "groups"])
+
+    rows = runs.mapInArrow(summed, "row long, doc_id long, start long, whole boolean, " + "".join(f"{c} long, " for c in _SUMS) + "rare array<long>, groups string")
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    rows = stored(rows.select("row", "doc_id", "start", "whole", *_SUMS, "rare", F.when(F.col("whole"), digest).alias("groups_sha256"),
+                              F.when(~F.col("whole"), F.col("groups")).alias("groups")), "aligned")
+    values = {"n_best": F.col("best").cast("long"), "count_sum": F.col("n")}
+    parts = rows.where("not whole")
+    digests = (parts.select("row", "start", "groups").repartition("row").sortWithinPartitions("row", "start")
+               .mapInArrow(_digests, "row long, groups_sha256 string"))
+    # each part of a long text looks up its own rare links
+    long = (with_rare(parts.select("row", "doc_id", "start", *_SUMS, "rare").withColumn("of", F.col("row")).withColumn("row", F.xxhash64("row", "start")), counts, values)
+            .groupBy(F.col("of").alias("row"), "doc_id").agg(*[F.sum(c).alias(c) for c in _SUMS]).join(digests, "row"))
+    return with_rare(rows.where("whole").select("row", "doc_id", *_SUMS, "rare", "groups_sha256"), counts, values).unionByName(long).drop("row")
 
 
 _SUMS = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
@@ -366,4 +376,4 @@ def piece_file(path: str | None = None) -> bytes:
 def aligned_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents with the summary of their alignment."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    return Alignment(docs, tokenizer_file(), piece_file()).summaries()
+    return summaries(docs, tokenizer_file(), piece_file())

@@ -29,15 +29,19 @@ GROUP_PIECES = 8192
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-@lru_cache(maxsize=2)
-def encoder(tokenizer_json: str) -> tiktoken.Encoding:
-    """A fast encoder with the ids of a byte-level BPE tokenizer file whose ids follow its merges."""
+def byte_ranks(tokenizer_json: str) -> dict[bytes, int]:
+    """The bytes and id of each token that merges make, of a byte-level BPE tokenizer file."""
     model = json.loads(tokenizer_json)["model"]
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes that such files write as themselves
     byte_of = {chr(b): b for b in shown} | {chr(256 + n): b for n, b in enumerate(b for b in range(256) if b not in set(shown))}
     made = {left + right for left, right in (m.split(" ") if isinstance(m, str) else m for m in model["merges"])}
-    ranks = {bytes(byte_of[c] for c in token): i for token, i in model["vocab"].items() if len(token) == 1 or token in made}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return {bytes(byte_of[c] for c in token): i for token, i in model["vocab"].items() if len(token) == 1 or token in made}
+
+
+@lru_cache(maxsize=2)
+def encoder(tokenizer_json: str) -> tiktoken.Encoding:
+    """A fast encoder with the ids of a byte-level BPE tokenizer file whose ids follow its merges."""
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=byte_ranks(tokenizer_json), special_tokens={})
 
 
 class FirstFit:

@@ -6,7 +6,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from talentlens.llm.alignment import Alignment, piece_file
+from talentlens.llm.alignment import piece_file, summaries
 from talentlens.llm.packing import tokenizer_file
 
 TEXTS = [
@@ -60,7 +60,7 @@ def direct(texts):
 @pytest.mark.parametrize("size", [65_536, 40, 7])
 def test_summaries_equal_a_comparison_of_all_tokens(spark, size):
     docs = spark.createDataFrame([(i, t, 0, "x") for i, t in enumerate(TEXTS)], "doc_id long, text string, row int, start string")
-    got = {r["doc_id"]: tuple(r)[1:] for r in Alignment(docs, tokenizer_file(), piece_file(), size).summaries().collect()}
+    got = {r["doc_id"]: tuple(r)[1:] for r in summaries(docs, tokenizer_file(), piece_file(), size).collect()}
     assert len(got) == len(TEXTS)
     for i, expected in enumerate(direct(TEXTS)):
         assert got[i] == expected, TEXTS[i]
@@ -68,5 +68,5 @@ def test_summaries_equal_a_comparison_of_all_tokens(spark, size):
 
 def test_repeated_rows_stay_and_no_rows_give_none(spark):
     docs = spark.createDataFrame([(1, "same row"), (1, "same row")], "doc_id long, text string")
-    assert [r["count_sum"] for r in Alignment(docs, tokenizer_file(), piece_file()).summaries().collect()] == [4, 4]
-    assert Alignment(docs.limit(0), tokenizer_file(), piece_file()).summaries().count() == 0
+    assert [r["count_sum"] for r in summaries(docs, tokenizer_file(), piece_file()).collect()] == [4, 4]
+    assert summaries(docs.limit(0), tokenizer_file(), piece_file()).count() == 0
