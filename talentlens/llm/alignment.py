@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from talentlens.llm.corpus_counts import found, frequent, stored, with_rare
 from talentlens.llm.linking import saved
-from talentlens.llm.packing import byte_ranks, encoder, tokenizer_file
+from talentlens.llm.packing import byte_ranks, encode, tokenizer_file
 
 #: A space between two words, where both tokenizers start anew.
 WORD_START = re.compile(r"(?<=\S) (?=\S)")
@@ -48,7 +48,7 @@ class WordTokens:
     """Tokens of each word by both tokenizers, with the space before it."""
 
     def __init__(self, byte_json: str, piece_model: bytes):
-        self.byte_level = encoder(byte_json)
+        self.byte_level = encode(byte_json, plain=True)
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
         merged = {i: t for t, i in byte_ranks(byte_json).items()}
         self.shown = ([merged.get(i, b"") for i in range(max(merged) + 1)], [self._bytes_of(i) for i in range(self.pieces.get_piece_size())])
@@ -79,7 +79,7 @@ class WordTokens:
             return
         text = " " + " ".join(words)
         whole = text.encode()
-        both = self.byte_level.encode_ordinary(text), list(chain.from_iterable(self.pieces.encode(words, num_threads=1)))
+        both = self.byte_level(text), list(chain.from_iterable(self.pieces.encode(words, num_threads=1)))
         same = all(b"".join(map(shown.__getitem__, ids)) == whole for shown, ids in zip(self.shown, both))
         if not same and len(words) > 1:
             half = len(words) // 2

@@ -41,26 +41,32 @@ class PartFlattener:
     def __init__(self, start: int):
         self.length = start
         self.pieces: list[str] = []
+        self.waiting: list[str] = []
         self.attachments: list[tuple[str, str | None, int, int]] = []
 
     def visit(self, part: dict) -> None:
-        getattr(self, f"visit_{part['type']}", self.visit_unknown)(part)
+        getattr(self, f"visit_{part['type']}", self.visit_other)(part)
 
     def visit_text(self, part: dict) -> None:
-        self._add(escape(part["text"] or ""))
+        self.waiting.append(part["text"] or "")
 
     def visit_image(self, part: dict) -> None:
-        self._attach(part)
+        self._attach(part, part["type"], max(1, -int(-(part["size"] or 0) // self.UNITS_PER_TOKEN[part["type"]])))
 
     visit_audio = visit_document = visit_image
 
-    def visit_unknown(self, part: dict) -> None:
-        raise ValueError(f"unknown content part: {part['type']}")
+    def visit_other(self, part: dict) -> None:
+        self._attach(part, "attachment", 1)
 
-    def _attach(self, part: dict) -> None:
-        tokens = max(1, -int(-(part["size"] or 0) // self.UNITS_PER_TOKEN[part["type"]]))
+    def end_text(self) -> None:
+        """Escapes neighbouring texts as one, since a control string may be spread over them."""
+        self._add(escape("".join(self.waiting)))
+        self.waiting.clear()
+
+    def _attach(self, part: dict, name: str, tokens: int) -> None:
+        self.end_text()
         self.attachments.append((part["type"], part["uri"], self.length, tokens))
-        self._add(f"<|{part['type']}|>")
+        self._add(f"<|{name}|>")
 
     def _add(self, text: str) -> None:
         self.pieces.append(text)
@@ -74,7 +80,8 @@ def format_turns(turns: DataFrame) -> DataFrame:
     roles, texts and parts count as empty. Characters loss_start to loss_end of a row are
     under the loss mask: all content of an assistant's turn, else none. Rows are ordered by
     turn, rows that repeat a turn by `formatted`. Each attachment has the offset of its
-    placeholder in the row and the number of tokens that it expands to.
+    placeholder in the row and the number of tokens that it expands to; a part of another type
+    than text, image, audio or document is an attachment of one token.
     """
     if "parts" in turns.columns:
         parts = F.coalesce(F.col("parts").cast(f"array<{PART}>"), F.array().cast(f"array<{PART}>"))
@@ -96,6 +103,7 @@ def format_turns(turns: DataFrame) -> DataFrame:
                 for part in row["parts"]:
                     if part:
                         content.visit(part)
+                content.end_text()
                 text = head + "".join(content.pieces) + END
                 masked = row["role"] == "assistant"
                 out.append({"conv_id": row["conv_id"], "turn": row["turn"], "formatted": text,

@@ -19,11 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Elements whose content is never text of the page.
+#: A quote only opens a value right after the equals sign.
+_ATTRIBUTES = r"(?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+"
+#: Elements whose content is never text of the page come first; most of them need an end tag to hide anything.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|iframe|object|select|textarea|button)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^\"'>])*+)>"
+    r"|<(script|style|textarea)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
+    r"|<(noscript|template|svg|iframe|object|select|button)(?=[\s/>])" + _ATTRIBUTES + r"(?<!/)>.*?</\2\s*>"
+    r"|<(/?)([a-z][a-z0-9:-]*)(" + _ATTRIBUTES + r")>"
     r"|<[!?/][^>]*>", re.S | re.I)
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp "
                     "small span strike strong sub sup time tt u var wbr".split())
@@ -31,10 +34,12 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _ANCESTORS = frozenset("article main nav header footer aside form head title table ul ol li p h1 h2 h3 h4 pre blockquote figure "
                        "figcaption section dialog menu a".split())
 #: Words in class, id or role that name parts around an article.
-_AROUND = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menu|"
+_AROUND = re.compile(r"(?:^|\s|(?<!\bno)(?<!\bhas)(?<!\bwith)(?<!\bwithout)[_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menu|"
                      r"modal|nav\w*|newsletter|notice|pagination|popup|promo\w*|related|replies|respond|share|sharing|sidebar|"
                      r"social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+#: Elements that hold the whole page or article, whose names say what else is there.
+_WHOLE = ("html", "body", "main", "article")
 _MARKED = ("in article", "in main")
 
 
@@ -71,20 +76,20 @@ def leaf_blocks(html: str | None) -> list[Block]:
     for m in _TOKEN.finditer(html):
         add(html[at:m.start()])
         at = m.end()
-        tag = (m[3] or "").lower()
+        tag = (m[4] or "").lower()
         if not tag:
             continue
         if tag not in _INLINE:
             close()
-            if not m[2] and any(t == "p" for t, _ in stack[-4:]) and tag != "br":  # a block ends an open paragraph
+            if not m[3] and any(t == "p" for t, _ in stack[-4:]) and tag != "br":  # a block ends an open paragraph
                 while stack.pop()[0] != "p":
                     pass
-        if m[2]:
+        if m[3]:
             if any(t == tag for t, _ in stack):
                 while stack.pop()[0] != tag:
                     pass
-        elif tag not in _VOID and not m[4].endswith("/"):
-            names = " ".join(a or b or c for a, b, c in _NAMES.findall(m[4])) if m[4] else ""
+        elif tag not in _VOID and not m[5].endswith("/"):
+            names = " ".join(a or b or c for a, b, c in _NAMES.findall(m[5])) if m[5] and tag not in _WHOLE else ""
             stack.append((tag, bool(names and _AROUND.search(names))))
     add(html[at:])
     close()
@@ -200,7 +205,11 @@ def labels_from_markup(blocks: list[Block]) -> list[int]:
 def train_on_marked_pages(pages: DataFrame, sample: int = 200) -> BlockModel:
     """A model from at most `sample` pages with an article element, chosen by a hash of page_id."""
     marked = pages.where(F.lower("html").contains("<article")).select("page_id", "html")
-    rows = marked.orderBy(F.xxhash64("page_id"), "page_id").limit(sample).collect()
+    # only keys are sorted; whole pages leave their tasks once they are chosen
+    content = F.xxhash64("html")
+    chosen = marked.select("page_id", content.alias("content")).orderBy(F.xxhash64("page_id"), "page_id", "content").limit(sample).collect()
+    ids, contents = [r.page_id for r in chosen], [r["content"] for r in chosen]
+    rows = marked.where(F.col("page_id").isin(ids) & content.isin(contents)).groupBy("page_id").agg(F.min("html").alias("html")).collect()
     return train([(blocks, labels_from_markup(blocks)) for blocks in map(leaf_blocks, (r.html for r in rows))])
 
 

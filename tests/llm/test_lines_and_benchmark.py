@@ -77,10 +77,10 @@ def test_reordered_passage_is_found(table):
 
 
 def test_packed_tokens_are_those_of_the_tokenizer(table):
-    texts = ["Hello world", None, "", "é" * 300, "<|endoftext|> is text here", "a b " * 400, "x" * 5000, " " * 3000, "Hello world"]
+    texts = ["Hello world", None, "", "é" * 300, "<|endoftext|> is text here", "a b " * 400, "x" * 5000, " " * 3000, "Hello world",
+             "a" + " " * 2_000_000 + "b"]
     got = pack(table(list(enumerate(texts)), "doc_id long, text string"), tokenizer_file(), size=64, keep_ids=True).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     for i, text in enumerate(texts):
         pieces = sorted((r for r in got if r.doc_id == i), key=lambda r: r.start)
         ids = [x for r in pieces for x in r.ids]
@@ -90,8 +90,20 @@ def test_packed_tokens_are_those_of_the_tokenizer(table):
     for r in sorted(got, key=lambda r: r.offset):
         assert r.offset == sequences.get(r.sequence_id, 0)
         sequences[r.sequence_id] = r.offset + r.length
-    # first fit never leaves two sequences that would fit into one
-    assert max(sequences.values()) <= 64 and sum(n <= 32 for n in sequences.values()) <= 1
+    # within a group, whose number is in the upper bits, first fit never leaves two sequences that would fit into one
+    half_empty = [i >> 32 for i, n in sequences.items() if n <= 32]
+    assert max(sequences.values()) <= 64 and len(half_empty) == len(set(half_empty))
+
+
+def test_repeated_documents_are_packed_each_at_its_own_place(table):
+    got = pack(table([(1, "same text")] * 3, "doc_id long, text string"), tokenizer_file(), size=8).collect()
+    assert len(got) == 3 and len({(r.sequence_id, r.offset) for r in got}) == 3
+
+
+def test_rows_of_numbers_stay(table):
+    text = "10 20 30 40 50\n11 22 33 44 55\n98 76 54 32 10\n2024 100.25 71.50 3\n2025 100.25 71.50 3"
+    docs = table([(1, text, 3), (2, "10 20 30 40 50", 4)], "doc_id long, text string, n_removed int")
+    assert {r.doc_id: r.text for r in dedup_lines(docs).collect()} == {1: text, 2: ""}
 
 
 @pytest.mark.parametrize("operator", [dedup_lines, lambda d: pack(d, tokenizer_file())])
