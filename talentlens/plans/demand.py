@@ -16,6 +16,7 @@ from talentlens.operators.vectors import broadcast_if_small, collect_bounded
 from talentlens.plans.common import Tables
 from talentlens.sources import demand as dsrc
 from talentlens.sources import pages as psrc
+from talentlens.sources import result_files
 from talentlens.sources import tables as io
 from talentlens.streaming.tables import VersionedTable
 
@@ -220,3 +221,15 @@ def demand_backfill_rounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return j.select(
         "state", "category", F.coalesce("stored_count", "fresh_count").alias("job_count"),
         F.when(F.col("stored_count").isNull(), F.col("day")).alias("filled_day"))
+
+
+def fill_result_files(spark: SparkSession, folder: str, result_pages: DataFrame, combined: str) -> DataFrame:
+    """Fills the missing counts of the result files in `folder` from stored pages and writes the files back.
+
+    The rows of all files together are written to `combined`, a folder of headered text files,
+    and returned. Counts that are there never change, and no file gains or loses a row.
+    """
+    rows = result_files.filled(result_files.read_result_files(spark, folder), fresh_counts_of(pages_of(result_pages)))
+    result_files.write_result_files(rows, folder)
+    dsrc.write_demand_csv(result_files.demand_rows(result_files.read_result_files(spark, folder)), combined, by_state=False)
+    return dsrc.read_demand_csv(spark, combined, by_state=False)

@@ -14,7 +14,7 @@ DEMAND_CSV_SCHEMA = T.StructType(
     [T.StructField("category", T.StringType()), T.StructField("job_count", T.LongType()),
      T.StructField("state", T.StringType())]
 )
-CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+CSV_OPTIONS = {"header": "true", "escape": "\"", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def state_from_file_name(file_name: Column) -> Column:
@@ -69,4 +69,4 @@ def read_demand_csv(spark: SparkSession, folder: str, by_state: bool = True) ->
                 .select("state", "category", "job_count"))
     combined = T.StructType([DEMAND_CSV_SCHEMA["state"], DEMAND_CSV_SCHEMA["category"],
                              DEMAND_CSV_SCHEMA["job_count"]])
-    return spark.read.options(**CSV_OPTIONS).schema(combined).csv(folder)
+    return spark.read.options(**CSV_OPTIONS, multiLine="true").schema(combined).csv(folder)
