@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from talentlens.operators.dedupe import latest_copies
-from talentlens.operators.matching import best_candidates
+from talentlens.operators.matching import NO_ID, SearchTree, best_candidates, directions
 from talentlens.operators.ranking import global_rank
 
 
@@ -87,7 +87,7 @@ def test_best_candidates_layouts_agree_with_brute_force(spark):
     old = (M.CHUNK, M.TILE)
     M.CHUNK, M.TILE = 7, 5
     try:
-        for layout in ("broadcast", "blocked"):
+        for layout in ("broadcast", "tree"):
             got = {r.qid: (r.rep, r.similarity) for r in best_candidates(qdf, cdf, dim, layout=layout).collect()}
             assert set(got) == set(brute)
             for k, (rep, sim) in brute.items():
@@ -98,11 +98,27 @@ def test_best_candidates_layouts_agree_with_brute_force(spark):
 
 
 def test_pairs_never_emitted(spark):
-    """The blocked layout keeps one output row per (query, cell), not per pair."""
+    """The search tree gives one row per query."""
     qdf = spark.createDataFrame([(i, [1.0, float(i)], [1.0, 0.0], None) for i in range(20)],
                                 "qid bigint, tvec array<double>, evec array<double>, self_key bigint")
     cdf = spark.createDataFrame([(100 + i, None, [1.0, float(i)], [1.0, 0.0]) for i in range(30)],
                                 "m1 bigint, m2 bigint, ctvec array<double>, cevec array<double>")
-    got = best_candidates(qdf, cdf, 2, layout="blocked").collect()
+    got = best_candidates(qdf, cdf, 2, layout="tree").collect()
     assert len(got) == 20
     assert all(r.rep == 100 + min(r.qid, 29) or r.similarity is not None for r in got)
+
+
+def test_search_tree_skips_most_parts(spark):
+    rng = np.random.default_rng(4)
+    centres = rng.normal(size=(20, 8))
+    near = lambda n, first: [(first + i, *np.split(np.tile(centres[i % 20], 2) + rng.normal(0, 0.02, 16), 2)) for i in range(n)]
+    cands, queries = near(600, 0), near(200, 1000)
+    c = spark.createDataFrame([(i, int(NO_ID), t.tolist(), e.tolist()) for i, t, e in cands], "m1 long, m2 long, ctvec array<double>, cevec array<double>")
+    q = spark.createDataFrame([(i, t.tolist(), e.tolist(), int(NO_ID)) for i, t, e in queries], "qid long, tvec array<double>, evec array<double>, self_key long")
+    tree = SearchTree(c, 8)
+    best = best_candidates(q, c, 8, layout="tree").toPandas().set_index("qid")
+    cu, qu = (directions(*(np.array([r[k] for r in rows]) for k in (1, 2))) for rows in (cands, queries))
+    assert best.loc[[i for i, *_ in queries], "rep"].tolist() == (qu @ cu.T).argmax(axis=1).tolist()
+    found = tree.searched(tree.routes(q), 0.0).select("qid", "k1")
+    again = tree.routes(q.join(found, "qid")).count()
+    assert len(tree.leaders) > 20 and again < 0.2 * len(tree.leaders) * len(queries)
