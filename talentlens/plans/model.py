@@ -14,7 +14,7 @@ from typing import Callable
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassifier
-from pyspark.ml.feature import HashingTF, RegexTokenizer, StandardScaler, StopWordsRemover, Word2Vec
+from pyspark.ml.feature import HashingTF, RegexTokenizer, StandardScaler, StopWordsRemover
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from talentlens.functions import profile as P
 from talentlens.operators.vectors import materialize
+from talentlens.operators.word_vectors import word_vectors
 from talentlens.plans.common import Tables
 from talentlens.plans.scoring import Scoring, tiers_of
 from talentlens.plans.titles import classify_titles_of
@@ -270,23 +271,6 @@ def advise_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-ROWS_PER_WORD_PARTITION = 50_000
-
-
-def fit_word_vectors(df: DataFrame, tokens_col: str, dim: int = VECTOR_DIM, min_count: int = 1,
-                     seed: int = SEED, partitions: int | None = None, max_iter: int = 1) -> DataFrame:
-    """Word2Vec over all rows (repeats included) as a (word, vector) table.
-
-    Partitions are trained in parallel and their vectors summed; by default there is one
-    for every ROWS_PER_WORD_PARTITION rows.
-    """
-    partitions = partitions or df.count() // ROWS_PER_WORD_PARTITION + 1
-    w2v = Word2Vec(inputCol=tokens_col, outputCol="__v", vectorSize=dim, minCount=min_count, seed=seed,
-                   numPartitions=partitions, maxIter=max_iter)
-    model = w2v.fit(df.select(tokens_col))
-    return model.getVectors().select("word", vector_to_array("vector").alias("vector"))
-
-
 def title_token_rows(titles: DataFrame) -> DataFrame:
     return titles.where(F.col("title").isNotNull()).select(P.title_tokens("title").alias("tokens"))
 
@@ -295,7 +279,7 @@ def fit_title_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word vectors learned from every normalized title, saved as a table."""
     t = Tables(spark, tables_dir)
     path = t.out("title_word_vectors")
-    io.write_table(fit_word_vectors(title_token_rows(t.titles), "tokens"), path)
+    io.write_table(word_vectors(title_token_rows(t.titles), "tokens", VECTOR_DIM), path)
     return spark.read.parquet(path)
 
 
@@ -303,7 +287,7 @@ def fit_education_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word vectors learned from the education text of every profile."""
     t = Tables(spark, tables_dir)
     rows = t.latest_of(P.title_tokens(F.lower(P.education_text())).alias("tokens"))
-    return fit_word_vectors(rows, "tokens")
+    return word_vectors(rows, "tokens", VECTOR_DIM)
 
 
 def classify_job_titles_trained(spark: SparkSession, tables_dir: str) -> DataFrame:
