@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from talentlens.functions import profile as P
+from talentlens.operators.text_encoder import TextEncoder
 from talentlens.operators.vectors import materialize
 from talentlens.operators.word_vectors import word_vectors
 from talentlens.plans.common import Tables
@@ -79,7 +80,9 @@ def embed_with_encoder(df: DataFrame, text_col: str, encoder_factory: Callable[[
 
 
 def embedded(rows: DataFrame, encoder_factory=None) -> DataFrame:
-    """`rows` with `embedding`, the vector of their `text`."""
+    """`rows` with `embedding`, the vector of their `text`, by a trained encoder, a factory of one, or hashing."""
+    if isinstance(encoder_factory, TextEncoder):
+        return encoder_factory.embed(clean_tokens(rows)).drop("tokens")
     if encoder_factory is not None:
         return embed_with_encoder(rows, "text", encoder_factory)
     return hashed_embedding(clean_tokens(rows)).drop("tokens")
@@ -90,6 +93,21 @@ def embed_profile_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return embedded(Tables(spark, tables_dir).latest_of(P.profile_text().alias("text"))).select("id", "embedding")
 
 
+def trained_encoder(t: Tables) -> TextEncoder:
+    """An encoder learned from the descriptive texts of all profiles, and saved."""
+    tokens = materialize(clean_tokens(t.latest_of(P.profile_text().alias("text"))).select("tokens"))
+    encoder = TextEncoder.train(tokens, t.out("text_encoder"), TEXT_EMBED_DIM, seed=SEED)
+    tokens.unpersist()
+    return encoder
+
+
+def train_text_encoder(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every profile's text, embedded by an encoder that is learned from these texts and saved."""
+    t = Tables(spark, tables_dir)
+    encoder = trained_encoder(t)
+    return embedded(t.latest_of(P.profile_text().alias("text")), encoder).select("id", F.col("embedding").alias("vector"))
+
+
 def feature_counts() -> Column:
     """The five counts of a profile row as one array of doubles."""
     return F.array(*[c.cast("double") for c in P.count_features()]).alias("counts")
@@ -101,9 +119,9 @@ def with_features(rows: DataFrame, encoder_factory=None) -> DataFrame:
         "text", "counts", "embedding")
 
 
-def featured(s: Scoring) -> DataFrame:
+def featured(s: Scoring, encoder_factory=None) -> DataFrame:
     """Every scored profile with its features, from one pass over the profiles."""
-    return with_features(s.scored(P.profile_text().alias("text"), feature_counts()))
+    return with_features(s.scored(P.profile_text().alias("text"), feature_counts()), encoder_factory)
 
 
 def build_profile_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,9 +154,9 @@ def model_input(features, log_counts: bool = True):
     return array_to_vector(F.transform(f, lambda x, i: F.when(i >= TEXT_EMBED_DIM, F.log1p(x)).otherwise(x)))
 
 
-def training_rows(s: Scoring, log_counts: bool = True) -> DataFrame:
+def training_rows(s: Scoring, log_counts: bool = True, encoder_factory=None) -> DataFrame:
     """(id, label, input vector, part) with NULL labels and wrong-length features dropped."""
-    rows = split_of(tiers_of(featured(s)))
+    rows = split_of(tiers_of(featured(s, encoder_factory)))
     rows = rows.where(F.col("tier").isNotNull() & (F.array_size("features") == FEATURE_DIM))
     return rows.select("id", F.col("tier").cast("double").alias("label"),
                        model_input("features", log_counts).alias("fv"), "part")
@@ -175,8 +193,8 @@ def metrics_of(preds: DataFrame, label: str = "label", prediction: str = "predic
                  (F.sum(F.col("f1") * F.col("support")) / F.sum("support")).alias("weighted_f1"))
 
 
-#: Each optimizer iteration is one job over all training rows, so its tasks should not be tiny.
-ROWS_PER_TRAINING_PARTITION = 200_000
+#: Each optimizer iteration is one job over all training rows; tasks of fewer rows would be mostly overhead.
+ROWS_PER_TRAINING_PARTITION = 2_000
 
 
 def model_path(t: Tables) -> str:
@@ -197,7 +215,9 @@ def train_model(spark: SparkSession, tables_dir: str):
     path = scratch_path(spark, "training_rows")
     training_rows(s).write.parquet(path)
     rows = spark.read.parquet(path)
-    rows = rows.repartition(rows.count() // ROWS_PER_TRAINING_PARTITION + 1).persist()
+    # a task for each core, until rows are so many that tasks should grow with them
+    n, cores = rows.count(), spark.sparkContext.defaultParallelism
+    rows = rows.repartition(max(min(cores, n // ROWS_PER_TRAINING_PARTITION), n // 200_000) + 1).persist()
     train = rows.where(F.col("part") == "train")
     test = rows.where(F.col("part") == "test")
     model = tier_pipeline().fit(train)
