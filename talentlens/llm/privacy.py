@@ -8,7 +8,10 @@ pointwise mutual information over all N documents, as a share of the information
 
 It is 1 if the term occurs only with the entity, and 0 if the two are independent. Most
 entities occur once or twice, so p(e | t) is smoothed: PRIOR more documents with the term are
-assumed, in which it meets the entity by chance only. Terms from GENERALISE on are replaced
+assumed, in which it meets the entity by chance only. One shared document proves nothing, since
+an entity that occurs once meets every rare word of its document. A term therefore counts only if
+it shares two different texts with the entity, and if at least half of the term's documents have
+the entity; both hold alike for every size of corpus. Terms from GENERALISE on are replaced
 by a general word wherever they occur, and those from REMOVE on are taken out.
 """
 
@@ -105,7 +108,7 @@ def _hashes(hashes: BareWordHashes, text: str) -> np.ndarray:
     return (hashes.of(words_of(text)) ^ np.uint64(2**63)).view(np.int64)
 
 
-_FOUND = "doc_id long, base array<struct<kind: int, start: int, end: int>>, entities array<long>, terms array<long>"
+_FOUND = "doc_id long, text_hash long, base array<struct<kind: int, start: int, end: int>>, entities array<long>, terms array<long>"
 
 
 def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,16 +116,17 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     base_type = pa.list_(pa.struct([(n, pa.int32()) for n in ("kind", "start", "end")]))
     hashes = BareWordHashes()
     for batch in batches:
-        base, entities, terms = [], [], []
+        base, entities, terms, texts = [], [], [], []
         for value in batch.column("text"):
             text = value.as_py() or ""
             spans = base_spans(text)
+            texts.append(xxhash.xxh3_64_intdigest(text.encode("utf-8", "surrogatepass")) - 2**63 if spans else 0)
             base.append([{"kind": k, "start": a, "end": b} for a, k, b in spans])
             entities.append(list({xxhash.xxh3_64_intdigest(f"{k} {text[a:b]}".encode("utf-8", "surrogatepass")) - 2**63 for a, k, b in spans}))
             terms.append(np.unique(_hashes(hashes, text)[[n for n, _, _ in _terms(text, spans)]]) if spans else [])
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(base, base_type), pa.array(entities, pa.list_(pa.int64())), pa.array(terms, pa.list_(pa.int64()))],
-            names=["doc_id", "base", "entities", "terms"])
+            [batch.column("doc_id"), pa.array(texts, pa.int64()), pa.array(base, base_type), pa.array(entities, pa.list_(pa.int64())), pa.array(terms, pa.list_(pa.int64()))],
+            names=["doc_id", "text_hash", "base", "entities", "terms"])
 
 
 def term_documents(docs: DataFrame) -> DataFrame:
@@ -150,16 +154,20 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def revealing_terms(found: DataFrame, counts: DataFrame, threshold: float) -> DataFrame:
     """term and disclosure of each term that reveals at least `threshold` of some entity."""
     total = found.count()
-    entities = found.select("doc_id", F.explode("entities").alias("entity"))
+    different_texts = F.min("text_hash") != F.max("text_hash")
+    entities = found.select("doc_id", "text_hash", F.explode("entities").alias("entity"))
     # entities of the same documents have the same terms: they count as one
-    groups = entities.groupBy("entity").agg(F.count("*").alias("n_entity"), F.bit_xor(F.xxhash64("doc_id")).alias("group"))
+    groups = (entities.groupBy("entity")
+              .agg(F.count("*").alias("n_entity"), F.bit_xor(F.xxhash64("doc_id")).alias("group"), different_texts.alias("repeated"))
+              .where("repeated").drop("repeated"))
     places = entities.join(groups, "entity").select("doc_id", "group", "n_entity").distinct()
-    pairs = (places.join(found.select("doc_id", "terms"), "doc_id").select("group", "n_entity", F.explode("terms").alias("term"))
-             .groupBy("group", "n_entity", "term").agg(F.count("*").alias("n_both"))
-             .select("term", "n_entity", "n_both").distinct())
+    pairs = (places.join(found.select("doc_id", "text_hash", "terms"), "doc_id")
+             .select("group", "n_entity", "text_hash", F.explode("terms").alias("term"))
+             .groupBy("group", "n_entity", "term").agg(F.count("*").alias("n_both"), different_texts.alias("repeated"))
+             .where("repeated").select("term", "n_entity", "n_both").distinct())
     share = F.col("n_entity") / total
     given_term = (F.col("n_both") + PRIOR * share) / (F.col("n_term") + PRIOR)
-    return (pairs.where(F.col("n_entity") < total).join(counts, "term")
+    return (pairs.where(F.col("n_entity") < total).join(counts, "term").where(2 * F.col("n_both") >= F.col("n_term"))
             .groupBy("term").agg(F.max(1 - F.log(given_term) / F.log(share)).alias("disclosure"))
             .where(F.col("disclosure") >= threshold))
 

@@ -42,11 +42,34 @@ def test_terms_that_occur_only_with_an_entity_are_found(table):
 def test_terms_of_rare_entities_are_found_wherever_they_occur(table):
     # made-up addresses and names; the names stand far from the addresses
     gap = " common words" * 30
-    rows = [(0, f"Quillonby{gap} once@b.example{gap} Quillonby again"), (1, f"twice@b.example{gap} Farnaby"), (2, f"Farnaby{gap} twice@b.example"),
+    rows = [(0, f"Quillonby{gap} once@b.example{gap} Quillonby again"), (3000, f"From Quillonby{gap} once@b.example"), (1, f"twice@b.example{gap} Farnaby"), (2, f"Farnaby{gap} twice@b.example"),
             (3, f"Farnaby{gap}")] + [(i, f"other{i}{gap}") for i in range(4, 3000)]
-    clean = {r.doc_id: r.text for r in sanitise(table(rows, "doc_id long, text string")).where("doc_id < 5").collect()}
+    clean = {r.doc_id: r.text for r in sanitise(table(rows, "doc_id long, text string")).where("doc_id < 5 or doc_id = 3000").collect()}
     assert not any(name in text for text in clean.values() for name in ("Quillonby", "Farnaby", "@"))
-    assert clean[0].count("common words") == 60 and clean[4] == rows[4][1]
+    assert clean[0].count("common words") == 60 and clean[4] == f"other4{gap}"
+
+
+def test_terms_mark_linked_names_and_leave_other_texts_alone(table):
+    """40 planted names, each with its address in two or three texts among rare words; copies of a text prove nothing."""
+    draw = random.Random(8)
+    # made-up names, addresses and words
+
+    def filler(n):
+        return " ".join(f"w{int(draw.paretovariate(0.6))}" for _ in range(n))
+
+    rows, names = [], {}
+    for p in range(40):
+        for _ in range(2 + p % 2):
+            names[len(rows)] = f"Surname{p}"
+            rows.append((len(rows), f"{filler(40)} Surname{p} {filler(40)} person{p}@b.example {filler(20)}"))
+    copied = f"{filler(50)} Singleton copied@b.example"
+    rows += [(len(rows) + i, copied) for i in range(3)]
+    first = len(rows)
+    rows += [(first + i, filler(100)) for i in range(2000)]
+    clean = {r.doc_id: r.text for r in sanitise(table(rows, "doc_id long, text string")).collect()}
+    assert sum(name not in clean[d] for d, name in names.items()) >= 0.9 * len(names)
+    assert clean[first - 1] == copied.replace("copied@b.example", "[email]")
+    assert sum(clean[d] != text for d, text in rows[first:]) < 0.05 * 2000
 
 
 def test_toxicity_on_unseen_texts():
