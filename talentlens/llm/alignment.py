@@ -38,7 +38,7 @@ WORD_START = re.compile(r"(?<=\S) (?=\S)")
 #: Longer texts are cut; also the bytes of a fragment. Fragments joined in one step of the tree.
 RANGE, FAN = 65_536, 32
 #: Characters aligned at a time, and words that a worker remembers.
-SLICE, REMEMBERED = 1_000_000, 250_000
+SLICE, REMEMBERED = 200_000, 100_000
 
 _INTS = pa.list_(pa.int32())
 _RUN = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64()), ("whole", pa.bool_()), ("a", _INTS), ("b", _INTS)])
@@ -132,9 +132,9 @@ def tokenized(batches: Iterator[pa.RecordBatch], byte_json: str, piece_model: by
     known = word_tokens(byte_json, piece_model)
     for batch in batches:
         rows, size = [], 0
-        for row in zip(*(c.to_pylist() for c in batch.columns)):
-            rows.append(row)
-            size += len(row[4] or "")
+        for row in zip(*batch.columns):
+            rows.append(tuple(v.as_py() for v in row))
+            size += len(rows[-1][4] or "")
             if size > SLICE:
                 yield _runs_of(rows, known)
                 rows, size = [], 0

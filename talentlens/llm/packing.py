@@ -49,18 +49,24 @@ def encoder(tokenizer_json: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=byte_ranks(tokenizer_json), special_tokens={})
 
 
+@lru_cache(maxsize=2)
+def exact_encoder(tokenizer_json: str, plain: bool) -> Tokenizer:
+    """The slow encoder, which takes 40 MB, so it is made only for a text that needs it."""
+    exact = Tokenizer.from_str(tokenizer_json)
+    exact.encode_special_tokens = plain
+    return exact
+
+
 @lru_cache(maxsize=4)
 def encode(tokenizer_json: str, plain: bool = False) -> Callable[[str], list[int]]:
     """A function from text to the ids that `tokenizers` gives; special tokens in a text count as such unless it is `plain`."""
     fast = encoder(tokenizer_json).encode_ordinary
-    exact = Tokenizer.from_str(tokenizer_json)
-    exact.encode_special_tokens = plain
     special = [] if plain else [t["content"] for t in json.loads(tokenizer_json).get("added_tokens") or []]
 
     def ids(text: str) -> list[int]:
         # the fast encoder knows no special tokens, and cannot split such long runs of white space
         if any(t in text for t in special) or len(text) > LONG_RUN and _LONG_RUN.search(text):
-            return exact.encode(text, add_special_tokens=False).ids
+            return exact_encoder(tokenizer_json, plain).encode(text, add_special_tokens=False).ids
         return fast(text)
 
     return ids
