@@ -3,8 +3,10 @@
 A window with no partition key moves every row into one task. Here the rows are range
 partitioned on the (unique) sort key, numbered inside each partition, and shifted by
 the row counts of the partitions before them, which is a table of one row per
-partition. The numbered frame is materialized once (a reliable checkpoint in the
-session's checkpoint folder), so the counts and the numbers come from the same layout.
+partition. The rows are saved before that, so that counting them, finding the range limits
+and sorting do not compute them again. The numbered frame is materialized too (a reliable
+checkpoint in the session's checkpoint folder), so the counts and the numbers come from the
+same layout.
 """
 
 from __future__ import annotations
@@ -25,11 +27,12 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank",
     Without `partitions`, the number of ranges grows with the row count (about
     ROWS_PER_RANGE rows each, at least the shuffle-partition setting)."""
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    df = df.checkpoint(eager=True)
     n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
                           -(-df.count() // ROWS_PER_RANGE))
     numbered = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
                 .withColumn("__mid", F.monotonically_increasing_id()))
-    ensure_checkpoint_dir(spark)
     numbered = numbered.checkpoint(eager=True)
     part = F.shiftright(F.col("__mid"), _LOW_BITS)
     offsets = (numbered.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__n"))

@@ -8,11 +8,11 @@ distributed aggregates, and only the bounded category list reaches the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from talentlens.functions.profile import log_demand
-from talentlens.operators.vectors import broadcast_if_small, collect_bounded
+from talentlens.operators.vectors import broadcast_if_small, collect_bounded, materialize
 from talentlens.plans.common import Tables
 from talentlens.sources import demand as dsrc
 from talentlens.sources import pages as psrc
@@ -187,6 +187,28 @@ def page_fetch_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).withColumn("no_count", F.col("pages") - F.col("failed") - F.col("blocked") - F.col("parsed"))
 
 
+def demand_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Advertised jobs of each state and category month by month, and the change since the month before.
+
+    A month takes the count of its latest usable page. It stands for the months after it too, up
+    to the cell's next month with a page or, for the last one, to the latest month of any cell.
+    """
+    pages = pages_of(Tables(spark, tables_dir).result_pages).where(F.col("usable_count").isNotNull())
+    latest = F.max_by("usable_count", F.struct("fetched_at", "page_id"))
+    monthly = materialize(pages.groupBy("state", "category", F.trunc(utc_day("fetched_at"), "month").alias("since")).agg(
+        F.count("*").alias("pages"), latest.alias("job_count")), small=True)
+    last = F.lit(monthly.agg(F.max("since")).first()[0]).cast("date")
+    cell = Window.partitionBy("state", "category").orderBy("since")
+    until = F.coalesce(F.add_months(F.lead("since").over(cell), -1), last)
+    change = F.col("job_count") - F.lag("job_count").over(cell)
+    spans = monthly.select("*", until.alias("until"), change.alias("change"))
+    month = F.explode(F.sequence("since", "until", F.expr("interval 1 month"))).alias("month")
+    has_pages = F.col("month") == F.col("since")
+    return spans.select("*", month).select(
+        "state", "category", "month", F.when(has_pages, F.col("pages")).otherwise(0).alias("pages"), "job_count",
+        F.when(has_pages, F.col("change")).otherwise(0).alias("change"))
+
+
 def demand_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Demand per category over all states: coverage, total, mean log demand, top state."""
     table = build_demand_table(spark, tables_dir)

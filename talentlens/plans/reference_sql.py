@@ -508,7 +508,57 @@ SELECT b.state, b.category, b.job_count, coalesce(s.profiles, 0) AS profiles,
        CASE WHEN coalesce(s.profiles, 0) > 0 THEN b.job_count / s.profiles END AS jobs_per_profile
 FROM backfill b LEFT JOIN supply s ON s.state = b.state AND s.category = b.category"""
 
+FETCHES = """
+latest AS (SELECT * FROM profiles QUALIFY row_number() OVER (PARTITION BY id, fetched_at) = 1)"""
+
+PROFILE_RANK_HISTORY = "WITH" + SCORED.replace(LATEST, FETCHES) + """
+SELECT l.id, l.fetched_at, t.score, t.tier,
+       t.tier - lag(t.tier) OVER (PARTITION BY l.id ORDER BY l.fetched_at) AS tier_change
+FROM latest l LEFT JOIN tiers t ON t.id = l.id AND t.fetched_at = l.fetched_at"""
+
+SUGGESTION_GAINS = "WITH" + SCORED + f""",
+coded AS (SELECT *, {SUGGESTIONS} AS codes, (seniority + demand) / 2 AS scale FROM scored),
+followed AS (
+  SELECT id, score, code, list_position(codes, code) AS place,
+         CASE code WHEN 'low_followers' THEN ln(20 / scale + 1) * filled_pct / 20
+                   WHEN 'no_recommendations' THEN score
+                   ELSE ln(followers / scale + 1) * round(({FILLED} + 1) / 13.0 * 100, 2) / 20 END AS score_after
+  FROM (SELECT *, unnest(codes) AS code FROM coded)
+)
+SELECT id, code, score, score_after, score_after - score AS gain,
+       CASE WHEN score_after < 5 THEN 0 WHEN score_after < 10 THEN 1 WHEN score_after < 15 THEN 2
+            WHEN score_after < 20 THEN 3 WHEN score_after IS NOT NULL THEN 4 END AS tier_after,
+       row_number() OVER (PARTITION BY id ORDER BY round(score_after - score, 9) DESC NULLS LAST, place) AS gain_rank
+FROM followed"""
+
+EXEMPLAR_POOL_COVERAGE = "WITH" + SCORED + """,
+named AS (SELECT category FROM job_categories UNION SELECT 'Miscellaneous'),
+counts AS (
+  SELECT n.category, count(*) FILTER (WHERE t.tier >= 3 AND t.about IS NOT NULL) AS exemplars,
+         count(*) FILTER (WHERE t.tier <= 2) AS to_rewrite
+  FROM named n LEFT JOIN tiers t ON t.category = n.category GROUP BY n.category
+)
+SELECT *, CASE WHEN to_rewrite > 0 THEN exemplars / to_rewrite END AS exemplars_per_rewrite FROM counts"""
+
+DEMAND_TRENDS = "WITH" + PAGES + """,
+good AS (SELECT *, CAST(date_trunc('month', fetched_at) AS DATE) AS m FROM usable WHERE usable_count IS NOT NULL),
+months AS (
+  SELECT state, category, CAST(unnest(generate_series(min(m), (SELECT max(m) FROM good), INTERVAL 1 MONTH)) AS DATE) AS month
+  FROM good GROUP BY state, category
+),
+filled AS (
+  SELECT c.state, c.category, c.month, count(*) FILTER (WHERE g.m = c.month) AS pages,
+         arg_max(g.usable_count, (g.fetched_at, g.page_id)) AS job_count
+  FROM months c JOIN good g ON g.state = c.state AND g.category = c.category AND g.m <= c.month
+  GROUP BY c.state, c.category, c.month
+)
+SELECT *, job_count - lag(job_count) OVER (PARTITION BY state, category ORDER BY month) AS change FROM filled"""
+
 REFERENCE_SQL = {
+    "profile_rank_history": PROFILE_RANK_HISTORY,
+    "suggestion_gains": SUGGESTION_GAINS,
+    "exemplar_pool_coverage": EXEMPLAR_POOL_COVERAGE,
+    "demand_trends": DEMAND_TRENDS,
     "current_jobs": CURRENT_JOBS,
     "normalize_titles": NORMALIZE_TITLES,
     "profile_states": PROFILE_STATES,

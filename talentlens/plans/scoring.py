@@ -52,12 +52,14 @@ def score_frame(profiles: DataFrame, title_map: DataFrame, demand: DataFrame,
 
 
 class Scoring:
-    """Scores the profiles of one table folder with one title map and demand table."""
+    """Scores the profiles of one table folder with one title map and demand table.
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    The map covers the titles of all latest copies, or those in the given `titles` (id, title)."""
+
+    def __init__(self, spark: SparkSession, tables_dir: str, titles: DataFrame | None = None):
         self.t = Tables(spark, tables_dir)
         self.title_map = materialize(
-            classify_titles_of(self.t.titles, self.t.categories, self.t.term_vectors), small=True)
+            classify_titles_of(self.t.titles if titles is None else titles, self.t.categories, self.t.term_vectors), small=True)
         self.demand = materialize(
             state_category_demand_of(dsrc.combine_results(self.t.demand_counts)), small=True)
 

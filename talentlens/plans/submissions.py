@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentlens.functions import profile as P
+from talentlens.operators.vectors import materialize
 from talentlens.plans.common import Tables
 from talentlens.plans.demand import state_category_demand_of
 from talentlens.plans.scoring import score_frame, score_parts, tiers_of
@@ -20,7 +21,8 @@ CONFORMED = ["submission_id", "profile_id", "submitted_at"] + PROFILE_FIELD_NAME
 
 def conform(spark: SparkSession, t: Tables, write: bool = True) -> DataFrame:
     """Valid submissions in the profile schema (with `present_keys`); the invalid ones are
-    written to the quarantine table with a reason."""
+    written to the quarantine table with a reason. Without `write` they are only dropped, and the
+    valid ones are saved for this run, since later steps read them several times."""
     checked = ssrc.validated(t.submissions)
     if write:
         qpath = t.out("submission_quarantine")
@@ -28,7 +30,7 @@ def conform(spark: SparkSession, t: Tables, write: bool = True) -> DataFrame:
         vpath = t.out("submissions_conformed")
         io.write_table(ssrc.parse_valid(checked), vpath)
         return spark.read.parquet(vpath)
-    return ssrc.parse_valid(checked)
+    return materialize(ssrc.parse_valid(checked), small=True)
 
 
 def conform_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
