@@ -127,10 +127,18 @@ def _runs_of(rows: list[tuple], known: WordTokens) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(columns, schema=_RUN)
 
 
+def in_turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same batches; between them, memory that Arrow keeps from earlier ones goes back to the system."""
+    for batch in batches:
+        yield batch
+        del batch
+        pa.default_memory_pool().release_unused()
+
+
 def tokenized(batches: Iterator[pa.RecordBatch], byte_json: str, piece_model: bytes) -> Iterator[pa.RecordBatch]:
     """Runs of tokens for rows (row, doc_id, start, whole, text), about SLICE characters at a time."""
     known = word_tokens(byte_json, piece_model)
-    for batch in batches:
+    for batch in in_turn(batches):
         rows, size = [], 0
         for row in zip(*batch.columns):
             rows.append(tuple(v.as_py() for v in row))
@@ -187,7 +195,7 @@ def shown_tokens(blocks: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _slices(runs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cuts batches so that each has about half as many tokens as SLICE, or one run."""
-    for batch in runs:
+    for batch in in_turn(runs):
         upto, start = np.cumsum(batch.column("a").value_lengths().to_numpy()), 0
         while start < len(batch):
             least = upto[start - 1] if start else 0
