@@ -1,6 +1,6 @@
 """Streaming jobs over the stored tables, read as file streams.
 
-Each job reads its source folder with `readStream` (one file per trigger by default),
+Each job reads its source folder with `readStream`, BATCH_BYTES per micro-batch,
 keeps its progress in a checkpoint folder under the shared workspace and maintains its
 output with `foreachBatch`. Results do not depend on how rows fall into batches: the
 reductions are associative (min/max of a struct key, counts), kept either in Spark's
@@ -25,20 +25,23 @@ from talentlens.sources.tables import is_folder, table_path
 from talentlens.streaming.tables import BatchOutputs, ChangeLog, VersionedTable
 
 UPSERT_COLUMNS = ["id", "name", "city", "position", "followers", "fetched_at", "copies"]
+#: Stored bytes that one micro-batch of a table reads: each batch has a fixed cost, whatever its size.
+BATCH_BYTES = 4 * 1024**3
 
 
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType, glob: str = "*",
-                files_per_trigger: int = 1) -> DataFrame:
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-            .option("pathGlobFilter", glob).parquet(folder))
+                files_per_trigger: int | None = 1) -> DataFrame:
+    """The files of `folder` as a stream, so many per micro-batch; with None, as many as hold BATCH_BYTES."""
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_trigger is None else ("maxFilesPerTrigger", files_per_trigger)
+    return spark.readStream.schema(schema).option(*limit).option("pathGlobFilter", glob).parquet(folder)
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType) -> DataFrame:
     """A stored table as a stream of its files, whether it is one file or a folder of them."""
     path = table_path(tables_dir, name)
     if is_folder(spark, path):
-        return file_stream(spark, path, schema)
-    return file_stream(spark, tables_dir, schema, f"{name}.parquet")
+        return file_stream(spark, path, schema, files_per_trigger=None)
+    return file_stream(spark, tables_dir, schema, f"{name}.parquet", files_per_trigger=None)
 
 
 def run_to_end(stream_df: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> None:

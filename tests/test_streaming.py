@@ -73,3 +73,11 @@ def test_submission_advice_once_per_submission(spark, sf001, tmp_path):
     want = submissions.submission_advice(spark, sf001).collect()
     assert {(r.submission_id, r.tier, r.score_rank) for r in rows} == \
         {(r.submission_id, r.tier, r.score_rank) for r in want}
+
+
+def test_small_files_of_a_table_share_a_batch(spark, sf001, tmp_path):
+    Tables(spark, sf001).submissions.repartition(5).write.parquet(str(tmp_path / "tables" / "submissions.parquet"))
+    batches = []
+    stream = jobs.table_stream(spark, str(tmp_path / "tables"), "submissions", SUBMISSION_SCHEMA)
+    jobs.run_to_end(stream, lambda batch, n: batches.append(batch.count()), str(tmp_path / "checkpoint"))
+    assert batches == [Tables(spark, sf001).submissions.count()]
