@@ -137,7 +137,9 @@ def submission_advice_stream(spark: SparkSession, t: Tables, source: DataFrame,
     def handle(batch: DataFrame, batch_id: int) -> None:
         checked = ssrc.validated(batch.dropDuplicates(["submission_id"])).persist()
         quarantine.write(ssrc.quarantine_of(checked), batch_id)
-        adv = submission_advice_of(ssrc.parse_valid(checked), t.categories, t.term_vectors, demand)
+        # titles, scores and suggestions all read the parsed rows: without this, each field would parse the payload again
+        parsed = materialize(ssrc.parse_valid(checked), small=True)
+        adv = submission_advice_of(parsed, t.categories, t.term_vectors, demand)
         advice.write(adv.select(*ADVICE_SCHEMA.fieldNames()), batch_id)
         checked.unpersist()
 
