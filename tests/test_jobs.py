@@ -121,7 +121,7 @@ def _brute_matches(spark, tables_dir):
 
 def test_match_exemplars_equals_brute_force(spark, sf0001):
     m, brute = _brute_matches(spark, sf0001)
-    for layout in (None, "tree"):
+    for layout in (None, "tree", "blocks"):
         got = {r.id: r.exemplar_id for r in m.matches(layout=layout).collect()}
         assert got == brute
     approx = {r.id: r for r in matching.approx_match_exemplars(spark, sf0001).collect()}

@@ -84,17 +84,17 @@ def test_best_candidates_layouts_agree_with_brute_force(spark):
     brute = _brute([(q[0], np.array(q[1]), np.array(q[2]), {100 + q[0]} if q[0] < 30 else set())
                     for q in queries], [(c, t, e) for c, (t, e) in cand_vecs.items()])
     from talentlens.operators import matching as M
-    old = (M.CHUNK, M.TILE)
-    M.CHUNK, M.TILE = 7, 5
+    old = (M.CHUNK, M.TILE, M.BLOCK_ROWS)
+    M.CHUNK, M.TILE, M.BLOCK_ROWS = 7, 5, 9
     try:
-        for layout in ("broadcast", "tree"):
+        for layout in ("broadcast", "tree", "blocks"):
             got = {r.qid: (r.rep, r.similarity) for r in best_candidates(qdf, cdf, dim, layout=layout).collect()}
             assert set(got) == set(brute)
             for k, (rep, sim) in brute.items():
                 assert got[k][0] == rep, (layout, k)
                 assert (sim is None and got[k][1] is None) or abs(got[k][1] - sim) < 1e-9
     finally:
-        M.CHUNK, M.TILE = old
+        M.CHUNK, M.TILE, M.BLOCK_ROWS = old
 
 
 def test_pairs_never_emitted(spark):
@@ -122,3 +122,21 @@ def test_search_tree_skips_most_parts(spark):
     found = tree.searched(tree.routes(q), 0.0).select("qid", "k1")
     again = tree.routes(q.join(found, "qid")).count()
     assert len(tree.leaders) > 20 and again < 0.2 * len(tree.leaders) * len(queries)
+
+
+def test_large_search_sends_no_vectors_through_a_shuffle(spark, monkeypatch):
+    """Vectors without any groups: every candidate has to be compared, but only numbers may be shuffled for it."""
+    from talentlens.operators import matching as M
+    monkeypatch.setattr(M, "BROADCAST_KEYS", 100)
+    monkeypatch.setattr(M, "BLOCK_ROWS", 128)
+    rng = np.random.default_rng(5)
+    cands, queries = rng.normal(size=(400, 2, 16)), rng.normal(size=(300, 2, 16))
+    c = spark.createDataFrame([(i, None, *v.tolist()) for i, v in enumerate(cands)], "m1 long, m2 long, ctvec array<double>, cevec array<double>")
+    q = spark.createDataFrame([(i, *v.tolist(), None) for i, v in enumerate(queries)], "qid long, tvec array<double>, evec array<double>, self_key long")
+    best = best_candidates(q, c, 16)
+    plan = best._jdf.queryExecution().optimizedPlan().toString()
+    assert "FlatMapCoGroupsInPandas" not in plan and "Join Cross" in plan
+    cu, qu = (directions(v[:, 0], v[:, 1]) for v in (cands, queries))
+    assert [r.rep for r in best.orderBy("qid").collect()] == (qu @ cu.T).argmax(axis=1).tolist()
+    near = {r.qid: r.similarity for r in best_candidates(q, c, 16, approximate=True).collect()}
+    assert all(near[i] >= s - M.LOSS for i, s in enumerate(2 * (qu @ cu.T).max(axis=1)))
