@@ -2,14 +2,17 @@
 
 import os
 import random
+import re
 import zlib
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from talentlens.llm import line_dedup
 from talentlens.llm.decontamination import contaminated
 from talentlens.llm.line_dedup import dedup_lines, edit_distance
+from talentlens.llm.linking import spanning_links
 from talentlens.llm.packing import pack, tokenizer_file
 
 LINE = "the quick brown fox jumps over the lazy dog near the old river bank while rain falls on green hills and stones"
@@ -109,3 +112,20 @@ def test_rows_of_numbers_stay(table):
 @pytest.mark.parametrize("operator", [dedup_lines, lambda d: pack(d, tokenizer_file())])
 def test_empty_table(table, operator):
     assert operator(table([], "doc_id long, text string")).collect() == []
+
+
+def test_keys_are_shuffled_once_and_sizes_that_fit_nothing_are_left_out(table):
+    rows = table([(7, 1, 100), (7, 2, 50), (7, 3, 90), (7, 4, 20), (8, 5, 30), (9, 5, 30), (9, 6, 10)], "key long, id long, size int")
+    items = table([(i, bytes([i])) for i in range(1, 7)], "id long, item binary")
+    links = spanning_links(rows, items, lambda members: [(0, i) for i in range(1, len(members))], least_ratio=0.8)
+    assert [set(r) for r in links.collect()] == [{1, 3}]
+    plan = links._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert len(re.findall(r"hashpartitioning\(key#\d+L, \d+\)", plan)) == 1
+
+
+def test_groups_too_large_for_one_task_leave_the_same_lines(table, monkeypatch):
+    # made-up lines: each group is one line with a different word at its end
+    docs = table([(i, f"{LINE} {'abcdefgh'[i % 8] * 4} {i // 24}\n{LINE[::-1]} {i % 5}") for i in range(48)], "doc_id long, text string")
+    whole = sorted(dedup_lines(docs).collect())
+    monkeypatch.setattr(line_dedup, "BLOCK_ROWS", 3)
+    assert sorted(dedup_lines(docs).collect()) == whole and sum(r.n_removed for r in whole) == 94
