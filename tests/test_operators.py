@@ -140,3 +140,19 @@ def test_large_search_sends_no_vectors_through_a_shuffle(spark, monkeypatch):
     assert [r.rep for r in best.orderBy("qid").collect()] == (qu @ cu.T).argmax(axis=1).tolist()
     near = {r.qid: r.similarity for r in best_candidates(q, c, 16, approximate=True).collect()}
     assert all(near[i] >= s - M.LOSS for i, s in enumerate(2 * (qu @ cu.T).max(axis=1)))
+
+
+def test_saved_blocks_are_read_a_few_at_a_time(spark):
+    """One task saves 78 MB of vectors; whoever reads them needs to hold only a part at once."""
+    import glob
+
+    import pyarrow.parquet as pq
+
+    from talentlens.operators.matching import saved_blocks
+    vector = F.transform(F.sequence(F.lit(1), F.lit(200)), lambda i: (F.col("id") * i % 1009).cast("double"))
+    rows = spark.range(1, 24_001, 1, 1).select("id", F.col("id").alias("other"), vector.alias("t"), vector.alias("e"))
+    saved = saved_blocks(rows, ["id", "other"], ["t", "e"], 200)
+    groups = [(g.num_rows, g.total_byte_size) for path in {f.removeprefix("file://") for f in saved.inputFiles()} for file in glob.glob(path)
+              for meta in [pq.read_metadata(file)] for g in map(meta.row_group, range(meta.num_row_groups))]
+    assert sum(n for n, _ in groups) == -(-24_000 // 2048)
+    assert max(size for _, size in groups) < 48 * 2**20
